@@ -127,7 +127,7 @@ def fit_cleaner(
     max_levels: int = 10_000,
     impute: bool = True,
 ) -> CleanSpec:
-    """Learn the cleaning of ``df`` in two aggregate jobs.
+    """Learn the cleaning of ``df`` in two aggregate jobs (column statistics, level counts).
 
     ``exclude`` names columns (keys, label, bookkeeping) that are neither profiled nor
     cleaned; they are kept as they are.  With ``impute=False`` only the one-hot encoding
@@ -139,7 +139,7 @@ def fit_cleaner(
     if not impute:
         numerics = []
     stats = column_stats(df, strings, numerics, sentinels)
-    counts = collect_level_counts(df, strings, stats, max_levels)
+    counts = collect_level_counts(df, strings, max_levels)
     spec = CleanSpec(threshold=threshold, policy=policy, sentinels=tuple(sentinels),
                      kept=tuple(c for c in df.columns if c.lower() in {e.lower() for e in exclude}),
                      rows=stats.rows)

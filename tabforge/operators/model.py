@@ -1,0 +1,82 @@
+"""Training and scoring a feed-forward classifier with MLlib.
+
+The network has input width d (the feature count), the given hidden widths
+with sigmoid units, and a softmax output over the classes, trained on
+cross-entropy by L-BFGS.  Each solver iteration is one distributed pass: the
+weights are broadcast, every partition computes its gradient on its rows in
+blocks (``blockSize``), and the gradients are tree-aggregated.  Training is
+seeded, so the same seed on the same data gives the same model.
+
+``train_in_rounds`` continues from the previous round's weights, recording
+loss, accuracy and AUC on the training and validation rows after each round.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabforge.functions.scores import probability_cross_entropy
+from tabforge.operators.metrics import roc_auc
+
+DEFAULT_HIDDEN = (300, 300)
+DEEP_HIDDEN = (1024, 2048, 1024, 512, 256)
+
+
+def to_training_rows(df: DataFrame, features: str, label: str | None) -> DataFrame:
+    cols = [array_to_vector(F.col(features)).alias("_features")]
+    if label:
+        cols.append(F.col(label).cast("double").alias("_label"))
+    return df.select("*", *cols)
+
+
+def train_classifier(df: DataFrame, features: str, label: str, width: int, *,
+                     hidden: Sequence[int] = DEFAULT_HIDDEN, seed: int = 1, max_iter: int = 100,
+                     block_size: int = 128, initial_weights=None) -> MultilayerPerceptronClassificationModel:
+    """Fit a ``width``-hidden...-2 network on an ``array<double>`` feature column."""
+    mlp = MultilayerPerceptronClassifier(
+        featuresCol="_features", labelCol="_label", layers=[width, *hidden, 2], seed=seed,
+        maxIter=max_iter, blockSize=block_size, solver="l-bfgs")
+    if initial_weights is not None:
+        mlp.setInitialWeights(initial_weights)
+    return mlp.fit(to_training_rows(df, features, label))
+
+
+def training_loss_history(model: MultilayerPerceptronClassificationModel) -> list[float]:
+    """Objective value per solver iteration (the first entry is the initial weights' loss)."""
+    return list(model.summary().objectiveHistory)
+
+
+def predict_proba(model: MultilayerPerceptronClassificationModel, df: DataFrame, features: str,
+                  keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus ``p0`` and ``p1``; scoring is deterministic (no dropout, no sampling)."""
+    scored = model.transform(to_training_rows(df, features, None))
+    probs = vector_to_array("probability")
+    return scored.select(*keep, probs[0].alias("p0"), probs[1].alias("p1"))
+
+
+def evaluate(scored: DataFrame, label: str) -> dict[str, float]:
+    """Loss, accuracy (argmax with ties to class 0) and exact AUC of ``p1`` over ``scored``."""
+    row = scored.agg(F.avg(probability_cross_entropy(F.col("p1"), F.col(label))).alias("loss"),
+                     F.avg(((F.col("p1") > F.col("p0")).cast("int") == F.col(label)).cast("double")).alias("accuracy")
+                     ).collect()[0]
+    auc = roc_auc(scored, "p1", label).collect()[0]["auc"]
+    return {"loss": row["loss"], "accuracy": row["accuracy"], "auc": auc}
+
+
+def train_in_rounds(train: DataFrame, valid: DataFrame, features: str, label: str, width: int, *,
+                    rounds: int, iters_per_round: int, hidden: Sequence[int] = DEFAULT_HIDDEN, seed: int = 1,
+                    block_size: int = 128):
+    """Train for ``rounds`` rounds, each warm-started from the last; returns (model, curve rows)."""
+    model, curve = None, []
+    for r in range(1, rounds + 1):
+        model = train_classifier(train, features, label, width, hidden=hidden, seed=seed, max_iter=iters_per_round,
+                                 block_size=block_size, initial_weights=model.weights if model else None)
+        for split, part in (("train", train), ("valid", valid)):
+            m = evaluate(predict_proba(model, part, features, [label]), label)
+            curve.append((r, split, m["loss"], m["accuracy"], m["auc"]))
+    return model, curve

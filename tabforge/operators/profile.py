@@ -37,8 +37,9 @@ class ColumnStats:
 
 
 def column_stats(df: DataFrame, strings: list[str], numerics: list[str],
-                 sentinels: tuple[str, ...] = SENTINELS, distinct: bool = True) -> ColumnStats:
-    """One aggregate job: row count, missing counts, means, placeholder counts, distinct estimates."""
+                 sentinels: tuple[str, ...] = SENTINELS, distinct: bool = False) -> ColumnStats:
+    """One aggregate job: row count, missing counts, means, placeholder counts (and, on request,
+    HyperLogLog++ distinct estimates)."""
     exprs: list[Column] = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(strings + numerics):
         exprs.append(F.count_if(is_missing(qcol(c), df.schema[c].dataType)).alias(f"m{i}"))
@@ -89,18 +90,25 @@ def modes_frame(level_counts: DataFrame) -> DataFrame:
             .select("column", F.col("b.value").alias("mode"), (-F.col("b.neg")).alias("frequency")))
 
 
-def collect_level_counts(df: DataFrame, strings: list[str], stats: ColumnStats,
-                         max_levels: int) -> dict[str, dict[str, int]]:
-    """Frequencies of every level, guarded against id-like columns before collecting."""
-    too_wide = {c: n for c, n in stats.approx_distinct.items() if n > max_levels}
-    if too_wide:
+def collect_level_counts(df: DataFrame, strings: list[str], max_levels: int) -> dict[str, dict[str, int]]:
+    """Frequencies of every level of every string column.
+
+    At most ``max_levels`` per column may reach the driver: the collect is limited to
+    that many rows per column (plus one), so an id-like column fails clearly instead of
+    flooding the driver.
+    """
+    out: dict[str, dict[str, int]] = {c: {} for c in strings}
+    if not strings:
+        return out
+    cap = max_levels * len(strings)
+    rows = level_counts_frame(df, strings).limit(cap + 1).collect()
+    for row in rows:
+        out[row["column"]][row["value"]] = row["count"]
+    too_wide = sorted(c for c, levels in out.items() if len(levels) > max_levels)
+    if too_wide or len(rows) > cap:
         raise ValueError(
             f"string columns with more than {max_levels} distinct values cannot be one-hot "
-            f"encoded: {too_wide}")
-    out: dict[str, dict[str, int]] = {c: {} for c in strings}
-    if strings:
-        for row in level_counts_frame(df, strings).collect():
-            out[row["column"]][row["value"]] = row["count"]
+            f"encoded: {too_wide or strings}")
     return out
 
 
@@ -167,15 +175,33 @@ def sentinel_frame(df: DataFrame, table: str, sentinels: tuple[str, ...] = SENTI
         (F.col("sentinel_cells") > 0).alias("has_sentinel"), "has_null")
 
 
-def approx_distinct_frame(df: DataFrame, table: str, limit: int = 1000, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates per string column; ``too_many`` flags id-like columns.
+def approx_distinct_frame(df: DataFrame, table: str, limit: int = 1000, rsd: float = 0.01,
+                          exact_below: int = 2000) -> DataFrame:
+    """Distinct non-null values per string column; ``too_many`` flags id-like columns.
 
-    The sketch is merged map-side, so its cost does not depend on how values are spread.
+    A HyperLogLog++ sketch per column (merged map-side, values never shuffled) gives the
+    estimate.  Columns whose estimate is small are then counted exactly with a two-stage
+    distinct, which shuffles at most ``exact_below`` values per column; so small counts
+    are exact and large ones never move their values.
     """
     strings, _ = split_kinds(df)
-    entries = [(c, F.approx_count_distinct(qcol(c), rsd).cast("double")) for c in strings]
-    return _stack(df, table, entries, "approx_distinct", "double").withColumn(
-        "too_many", F.col("approx_distinct") > limit)
+    if not strings:
+        return df.sparkSession.createDataFrame(
+            [], "table_name string, column_name string, approx_distinct double, too_many boolean")
+    cells = string_cells(df, strings).where(F.col("value").isNotNull())
+    sketch = {r["column"]: r["n"] for r in cells.groupBy("column").agg(
+        F.approx_count_distinct("value", rsd).alias("n")).collect()}
+    small = [c for c in strings if sketch.get(c, 0) <= exact_below]
+    exact = {}
+    if small:
+        exact = {r["column"]: r["n"] for r in cells.where(F.col("column").isin(*small))
+                 .select("column", "value").distinct().groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = []
+    for c in strings:
+        n = float(exact.get(c, 0) if c in small else sketch[c])
+        rows.append((table, c, n, n > limit))
+    return df.sparkSession.createDataFrame(
+        rows, "table_name string, column_name string, approx_distinct double, too_many boolean")
 
 
 def types_frame(df: DataFrame, table: str) -> DataFrame:
