@@ -140,8 +140,8 @@ def batch_weighted_metrics(df: DataFrame, batch: str, z0: str, z1: str, label: s
     w = Window.partitionBy("_batch").orderBy(F.desc("z1")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = per_score.withColumn("pos_cum", F.sum("pos").over(w))
     auc = ranked.groupBy("_batch").agg(
-        (F.sum(F.col("neg").cast("double") * (F.col("pos_cum") - F.col("pos") / 2.0))
-         / (F.sum("pos").cast("double") * F.sum("neg"))).alias("auc"))
+        F.try_divide(F.sum(F.col("neg").cast("double") * (F.col("pos_cum") - F.col("pos") / 2.0)),
+                     F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))
     per_batch = x.groupBy("_batch").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(cross_entropy2(F.col("z0"), F.col("z1"), F.col("y"))).alias("loss"),
