@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,15 +56,22 @@ def clashing_renames(left_cols: Sequence[str], right_cols: Sequence[str], keys:
 
 @dataclass
 class Rollup:
-    """A per-entity table of mean features with the reported name of each column."""
+    """A per-entity table of mean features with the reported name of each column.
+
+    ``dense`` records, per column, whether missing values counted as 0 in the means, and
+    ``specs`` the cleaning fits used; both let the rollup be refreshed for a few entities
+    later with exactly the same rules.
+    """
 
     table: DataFrame
     key: str
     features: FeaturePairs
+    dense: dict[str, bool] = field(default_factory=dict)
+    specs: dict = field(default_factory=dict)
 
 
 def mean_rollup(spark: SparkSession, joined: DataFrame, key: str, features: FeaturePairs,
-                dense_below: float, run: str) -> Rollup:
+                dense_below: float, run: str, dense: dict[str, bool] | None = None) -> Rollup:
     """Per-key means where mostly present columns count missing values as 0.
 
     Over all joined rows a column whose null share is below ``dense_below`` is zero-filled
@@ -77,16 +84,19 @@ def mean_rollup(spark: SparkSession, joined: DataFrame, key: str, features: Feat
     for i, (_, column) in enumerate(features):
         aggs += [F.sum(qcol(column).cast("double")).alias(f"s{i}"), F.count(qcol(column)).alias(f"c{i}")]
     partial = write_and_read(joined.groupBy(qcol(key)).agg(*aggs), f"{run}/partial")
-    totals = partial.agg(F.sum("_n").alias("_n"), *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(features))]).collect()[0]
-    n = totals["_n"] or 0
+    if dense is None:
+        totals = partial.agg(F.sum("_n").alias("_n"),
+                             *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(features))]).collect()[0]
+        n = totals["_n"] or 0
+        dense = {}
+        for i, (_, column) in enumerate(features):
+            present = totals[f"c{i}"] or 0
+            dense[column] = ((n - present) / n if n else 0.0) < dense_below
     out = [qcol(key)]
     for i, (_, column) in enumerate(features):
-        present = totals[f"c{i}"] or 0
-        share = (n - present) / n if n else 0.0
-        if share < dense_below:
-            value = F.col(f"s{i}") / F.col("_n")
+        if dense[column]:
+            out.append(F.coalesce(F.col(f"s{i}") / F.col("_n"), F.lit(0.0)).alias(column))
         else:
-            value = F.when(F.col(f"c{i}") > 0, F.col(f"s{i}") / F.col(f"c{i}"))
-        out.append(F.coalesce(value, F.lit(0.0)).alias(column) if share < dense_below else value.alias(column))
+            out.append(F.when(F.col(f"c{i}") > 0, F.col(f"s{i}") / F.col(f"c{i}")).alias(column))
     table = write_and_read(partial.select(*out), f"{run}/rollup")
-    return Rollup(table, key, list(features))
+    return Rollup(table, key, list(features), dense)

@@ -11,6 +11,10 @@ history row per loan (ties to the first row in storage order), apply the
 fitted cleaning to the picked rows only, left-join them to the loans with
 clashing left names suffixed, and average per applicant, zero-filling the
 columns that are mostly present after the join.
+
+``refresh_previous_application_rollup`` recomputes the rollup only for the
+applicants touched by new history rows, with the stored fits, and merges the
+result into the stored rollup.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import qcol
 from tabforge.operators.clean import CleanSpec, apply_cleaner, fit_cleaner
 from tabforge.operators.relational import latest_per_key
-from tabforge.plans.common import FeaturePairs, Rollup, clashing_renames, mean_rollup, rename_pairs
+from tabforge.plans.common import FeaturePairs, Rollup, clashing_renames, mean_rollup, rename_pairs, write_and_read
 from tabforge.runtime import new_run_dir
 from tabforge.sources.tables import ORDER_COLUMN, POSITION_COLUMNS, read_table
 
@@ -67,11 +71,11 @@ def attach(left: DataFrame, left_pairs: FeaturePairs, right: DataFrame, right_pa
     return joined, left_pairs + list(right_pairs)
 
 
-def bureau_rollup(spark: SparkSession, root: str) -> Rollup:
-    """Mean bureau-loan features per applicant, with each loan's latest monthly status."""
+# ---------------------------------------------------------------- bureau
+
+def bureau_rollup_frames(spark: SparkSession, loans: DataFrame, history: DataFrame) -> Rollup:
+    """Bureau rollup from the loan table and its history (with storage-position columns)."""
     run = new_run_dir(spark, "bureau_rollup")
-    loans = read_table(spark, root, "bureau")
-    history = read_table(spark, root, "bureau_balance", with_position=True)
     loan_spec = fit_cleaner(loans, threshold=CHILD_THRESHOLD, policy="if_no_nulls",
                             exclude=("sk_id_bureau", "sk_id_curr"))
     history_spec = fit_history(history, ("sk_id_bureau",), "never")
@@ -80,8 +84,18 @@ def bureau_rollup(spark: SparkSession, root: str) -> Rollup:
     cleaned_loans = apply_cleaner(loans, loan_spec, keep=("sk_id_curr", "sk_id_bureau"))
     joined, pairs = attach(cleaned_loans, loan_spec.feature_pairs, latest, history_spec.feature_pairs,
                            "sk_id_bureau", None, "BB")
-    return mean_rollup(spark, joined.drop("sk_id_bureau"), "sk_id_curr", pairs, DENSE_BELOW, run)
+    rollup = mean_rollup(spark, joined.drop("sk_id_bureau"), "sk_id_curr", pairs, DENSE_BELOW, run)
+    rollup.specs = {"bureau": loan_spec, "bureau_balance": history_spec}
+    return rollup
+
+
+def bureau_rollup(spark: SparkSession, root: str) -> Rollup:
+    """Mean bureau-loan features per applicant, with each loan's latest monthly status."""
+    return bureau_rollup_frames(spark, read_table(spark, root, "bureau"),
+                                read_table(spark, root, "bureau_balance", with_position=True))
+
 
+# ---------------------------------------------------------------- earlier applications
 
 # History tables joined to earlier applications, in join order, with their suffixes.
 PREVIOUS_HISTORIES = (
@@ -91,17 +105,75 @@ PREVIOUS_HISTORIES = (
 )
 
 
-def previous_application_rollup(spark: SparkSession, root: str) -> Rollup:
-    """Mean earlier-application features per applicant, with the latest row of each history."""
-    run = new_run_dir(spark, "previous_application_rollup")
-    apps = read_table(spark, root, "previous_application")
-    app_spec = fit_cleaner(apps, threshold=CHILD_THRESHOLD, policy="if_no_nulls",
-                           exclude=("sk_id_prev", "sk_id_curr"))
+def fit_previous(apps: DataFrame, histories: dict[str, DataFrame]) -> dict[str, CleanSpec]:
+    specs = {"previous_application": fit_cleaner(apps, threshold=CHILD_THRESHOLD, policy="if_no_nulls",
+                                                 exclude=("sk_id_prev", "sk_id_curr"))}
+    for name, _ in PREVIOUS_HISTORIES:
+        specs[name] = fit_history(histories[name], ("sk_id_prev", "sk_id_curr"), "if_no_nulls")
+    return specs
+
+
+def join_previous(apps: DataFrame, histories: dict[str, DataFrame],
+                  specs: dict[str, CleanSpec]) -> tuple[DataFrame, FeaturePairs]:
+    """Cleaned earlier applications with the latest cleaned row of each history attached."""
+    app_spec = specs["previous_application"]
     joined = apply_cleaner(apps, app_spec, keep=("sk_id_prev", "sk_id_curr"))
     pairs = app_spec.feature_pairs
     for name, suffix in PREVIOUS_HISTORIES:
-        history = read_table(spark, root, name, with_position=True)
-        spec = fit_history(history, ("sk_id_prev", "sk_id_curr"), "if_no_nulls")
-        latest = latest_cleaned(history, spec, "sk_id_prev", ORDER_COLUMN[name], ("sk_id_prev", "sk_id_curr"))
+        spec = specs[name]
+        latest = latest_cleaned(histories[name], spec, "sk_id_prev", ORDER_COLUMN[name],
+                                ("sk_id_prev", "sk_id_curr"))
         joined, pairs = attach(joined, pairs, latest, spec.feature_pairs, "sk_id_prev", "sk_id_curr", suffix)
-    return mean_rollup(spark, joined.drop("sk_id_prev"), "sk_id_curr", pairs, DENSE_BELOW, run)
+    return joined.drop("sk_id_prev"), pairs
+
+
+def previous_application_rollup_frames(spark: SparkSession, apps: DataFrame,
+                                       histories: dict[str, DataFrame]) -> Rollup:
+    """Rollup from the applications and their histories (with storage-position columns)."""
+    run = new_run_dir(spark, "previous_application_rollup")
+    specs = fit_previous(apps, histories)
+    joined, pairs = join_previous(apps, histories, specs)
+    rollup = mean_rollup(spark, joined, "sk_id_curr", pairs, DENSE_BELOW, run)
+    rollup.specs = specs
+    return rollup
+
+
+def previous_histories(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, root, name, with_position=True) for name, _ in PREVIOUS_HISTORIES}
+
+
+def previous_application_rollup(spark: SparkSession, root: str) -> Rollup:
+    """Mean earlier-application features per applicant, with the latest row of each history."""
+    return previous_application_rollup_frames(spark, read_table(spark, root, "previous_application"),
+                                              previous_histories(spark, root))
+
+
+def refresh_previous_application_rollup(spark: SparkSession, stored: Rollup, apps: DataFrame,
+                                        histories: dict[str, DataFrame],
+                                        new_rows: dict[str, DataFrame]) -> tuple[Rollup, DataFrame]:
+    """Recompute the rollup for applicants with new history rows and merge it into ``stored``.
+
+    ``histories`` hold every history row (old and new), ``new_rows`` only the new ones.
+    Affected applicants are the owners of the loans the new rows belong to, plus the
+    applicant ids the new rows carry.  Only their applications and the histories of
+    those loans are read again (semi-joins), with the stored cleaning fits and zero-fill
+    decisions, so unaffected applicants keep their stored rows exactly.  Returns the
+    merged rollup and the affected applicant ids.
+    """
+    run = new_run_dir(spark, "rollup_refresh")
+    touched = None
+    for frame in new_rows.values():
+        loans = frame.select("sk_id_prev", "sk_id_curr")
+        touched = loans if touched is None else touched.unionByName(loans)
+    owners = apps.join(touched.select("sk_id_prev").distinct(), "sk_id_prev", "left_semi").select("sk_id_curr")
+    affected = write_and_read(owners.unionByName(touched.select("sk_id_curr")).distinct(), f"{run}/affected")
+    some_apps = apps.join(affected, "sk_id_curr", "left_semi")
+    loans = some_apps.select("sk_id_prev")
+    some_histories = {name: frame.join(loans, "sk_id_prev", "left_semi") for name, frame in histories.items()}
+    joined, pairs = join_previous(some_apps, some_histories, stored.specs)
+    fresh = mean_rollup(spark, joined, "sk_id_curr", pairs, DENSE_BELOW, run, dense=stored.dense)
+    if [c for _, c in fresh.features] != [c for _, c in stored.features]:
+        raise ValueError("the refreshed rows do not have the stored rollup's columns")
+    kept = stored.table.join(affected, stored.key, "left_anti")
+    merged = write_and_read(kept.unionByName(fresh.table), f"{run}/merged")
+    return Rollup(merged, stored.key, stored.features, stored.dense, stored.specs), affected
