@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import is_missing, long_format, qcol, split_kinds
 from tabforge.operators.clean import CleanSpec, apply_cleaner, clean_long, feature_report, fit_cleaner
+from tabforge.plans import reference_sql as rs
 from tabforge.plans.common import write_output
 from tabforge.plans.profiling import threshold_for
 from tabforge.sources.tables import KEYS, LABEL, POSITION_COLUMNS, TABLES, read_table
@@ -160,3 +161,60 @@ def fill_zero_dense(spark: SparkSession, root: str) -> DataFrame:
                  F.lit(ratios[c] < threshold_for("bureau")).alias("zero_filled"), F.col(f"t{i}").alias("total"))
         for i, c in enumerate(numerics)])
     return sums.select(F.inline(cells))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _clean_sql(table: str, id_col: str) -> str:
+    return rs.clean_long_sql(table, id_col, threshold_for(table), policy_for(table))
+
+
+CLEAN_APPLICATION_TRAIN_SQL = _clean_sql("application_train", "sk_id_curr")
+CLEAN_APPLICATION_TEST_SQL = _clean_sql("application_test", "sk_id_curr")
+CLEAN_BUREAU_SQL = _clean_sql("bureau", "sk_id_bureau")
+CLEAN_PREVIOUS_APPLICATION_SQL = _clean_sql("previous_application", "sk_id_prev")
+CLEAN_TEST_WITH_TRAIN_FIT_SQL = rs.clean_long_sql("application_test", "sk_id_curr", 0.2, "always",
+                                                  fit_table="application_train")
+
+IMPUTE_MEAN_SQL = rs.union([
+    f"SELECT t.sk_id_curr, {rs.text(c)} AS column_name, s.a AS value FROM application_train t, "
+    f"(SELECT count(*) AS n, count(*) FILTER (WHERE {rs.missing('application_train', c)}) AS m, "
+    f"avg({rs.clean_value('application_train', c)}) AS a FROM application_train) s "
+    f"WHERE {rs.missing('application_train', c).replace(rs.quote(c), 't.' + rs.quote(c))} AND s.m < 0.2 * s.n"
+    for c in rs.numerics("application_train", skip_keys=True)])
+
+IMPUTE_MODE_SQL = rs.union([
+    f"SELECT {rs.text(t)} AS table_name, {rs.text(c)} AS column_name, "
+    f"(SELECT {rs.quote(c)} FROM {t} WHERE {rs.quote(c)} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS mode, "
+    f"count(*) FILTER (WHERE {rs.quote(c)} IS NULL)::BIGINT AS nulls_filled FROM {t} "
+    f"HAVING count(*) FILTER (WHERE {rs.quote(c)} IS NULL) < 0.2 * count(*)"
+    for t in ("application_train", "application_test") for c in rs.strings(t)])
+
+
+def _replaced(t: str, c: str) -> str:
+    q = rs.quote(c)
+    mode = f"(SELECT {q} FROM {t} WHERE {q} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
+    applies = {"always": "TRUE", "never": "FALSE",
+               "if_no_nulls": f"(count(*) FILTER (WHERE {q} IS NULL) = 0)"}[policy_for(t)]
+    return (f"SELECT {rs.text(t)} AS table_name, {rs.text(c)} AS column_name, {mode} AS mode, "
+            f"(CASE WHEN {applies} THEN count(*) FILTER (WHERE {q} IN {rs.SENTINEL_LIST} AND {q} <> {mode}) "
+            f"ELSE 0 END)::BIGINT AS replaced FROM {t}")
+
+
+REPLACE_SENTINELS_SQL = rs.per_table_column(_replaced, "string")
+
+ONE_HOT_ENCODE_SQL = rs.union([
+    f"SELECT r.sk_id_curr, {rs.text(c + '_')} || l.v AS feature, "
+    f"CASE WHEN r.{rs.quote(c)} = l.v THEN 1 ELSE 0 END::INT AS value FROM application_train r, "
+    f"(SELECT DISTINCT {rs.quote(c)} AS v FROM application_train WHERE {rs.quote(c)} IS NOT NULL) l"
+    for c in rs.strings("application_train")])
+
+FILL_ZERO_SQL = rs.union([
+    f"SELECT sk_id_curr, {rs.text(c)} AS column_name, coalesce({rs.clean_value('application_test', c)}, 0.0) AS value "
+    f"FROM application_test" for c in rs.numerics("application_test") if c != "sk_id_curr"])
+
+FILL_ZERO_DENSE_SQL = rs.union([
+    f"SELECT {rs.text(c)} AS column_name, count(*) FILTER (WHERE {rs.missing('bureau', c)}) / count(*) AS null_ratio, "
+    f"count(*) FILTER (WHERE {rs.missing('bureau', c)}) < 0.6 * count(*) AS zero_filled, "
+    f"sum({rs.clean_value('bureau', c)}) AS total FROM bureau"
+    for c in rs.numerics("bureau", skip_keys=True)])

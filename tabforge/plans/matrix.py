@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import long_format, qcol, split_kinds
 from tabforge.operators.clean import apply_cleaner
 from tabforge.operators.features import apply_minmax, assemble, fit_minmax, pca_project, union_by_name
+from tabforge.plans import reference_sql as rs
 from tabforge.plans.cleaning import fit_table
 from tabforge.plans.common import FeaturePairs, write_and_read, write_output
 from tabforge.plans.rollups import attach, bureau_rollup, previous_application_rollup
@@ -212,3 +213,46 @@ def shuffled_split(m: FeatureMatrix, seed: int, rate: float) -> tuple[DataFrame,
     split = split_by_rate(m.table.where(qcol(IS_TRAIN)), [ID], seed, rate)
     return split.where(F.col("split") == "train").drop("split"), split.where(F.col("split") == "valid").drop("split")
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _shared_numeric() -> list[str]:
+    test = set(rs.numerics("application_test", skip_keys=True))
+    return [c for c in rs.numerics("application_train", skip_keys=True) if c in test]
+
+
+def _scaled(c: str) -> str:
+    v = rs.clean_value("application_train", c).replace(rs.quote(c), "u." + rs.quote(c))
+    return (f"SELECT u.sk_id_curr, u.is_train, {rs.text(c)} AS column_name, "
+            f"CASE WHEN r.hi = r.lo THEN (CASE WHEN {v} IS NOT NULL THEN 0.0 END) ELSE ({v} - r.lo) / (r.hi - r.lo) END "
+            f"AS value FROM u, (SELECT min({rs.clean_value('application_train', c)}) AS lo, "
+            f"max({rs.clean_value('application_train', c)}) AS hi FROM u) r")
+
+
+_UNION = ("WITH u AS (SELECT *, TRUE AS is_train FROM (SELECT sk_id_curr, "
+          + ", ".join(rs.quote(c) for c in _shared_numeric()) + " FROM application_train) "
+          "UNION ALL SELECT *, FALSE AS is_train FROM (SELECT sk_id_curr, "
+          + ", ".join(rs.quote(c) for c in _shared_numeric()) + " FROM application_test))\n")
+
+MINMAX_SCALE_SQL = _UNION + rs.union([_scaled(c) for c in _shared_numeric()])
+
+ATTACH_LABEL_SQL = (_UNION + "SELECT s.sk_id_curr, s.column_name, s.value, a.target FROM ("
+                    + rs.union([_scaled(c) for c in _shared_numeric()])
+                    + ") s JOIN application_train a ON s.sk_id_curr = a.sk_id_curr WHERE s.is_train")
+
+UNION_APPLICANTS_SQL = """
+SELECT sk_id_curr, target, 'train' AS origin, CASE WHEN isnan(income_total) THEN NULL ELSE income_total END AS income_total
+FROM application_train
+UNION ALL
+SELECT sk_id_curr, NULL::INT, 'test', CASE WHEN isnan(income_total) THEN NULL ELSE income_total END FROM application_test"""
+
+SPLIT_BY_ORIGIN_SQL = """
+SELECT 'train' AS origin, count(*)::BIGINT AS rows, count(DISTINCT sk_id_curr)::BIGINT AS distinct_ids FROM application_train
+UNION ALL
+SELECT 'test', count(*)::BIGINT, count(DISTINCT sk_id_curr)::BIGINT FROM application_test"""
+
+CAST_MODEL_TYPES_SQL = rs.union([
+    f"SELECT sk_id_curr::BIGINT AS sk_id_curr, {rs.text(c)} AS column_name, "
+    f"CAST({rs.clean_value('application_train', c)} AS FLOAT) AS value, target::INT AS target FROM application_train"
+    for c in rs.numerics("application_train", skip_keys=True)])

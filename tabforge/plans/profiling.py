@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import split_kinds
 from tabforge.operators import profile
-from tabforge.sources.tables import LABEL, TABLES, read_table
+from tabforge.plans import reference_sql as rs
+from tabforge.sources.tables import LABEL, SCHEMAS, TABLES, read_table
 
 APPLICANT_TABLES = ("application_train", "application_test")
 APPLICANT_THRESHOLD = 0.2
@@ -109,3 +110,46 @@ def drop_sparse_columns(spark: SparkSession, root: str) -> DataFrame:
     write_output(spark, "drop_sparse_columns", pruned)
     return spark.createDataFrame(
         reports, "table_name string, column_name string, null_ratio double, dropped boolean")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TABLE_SHAPE_SQL = rs.union([
+    f"SELECT {rs.text(t)} AS table_name, count(*)::BIGINT AS rows, {len(SCHEMAS[t].fields)}::INT AS columns FROM {t}"
+    for t in TABLES])
+
+NULL_PROFILE_SQL = rs.per_table_column(
+    lambda t, c: f"SELECT {rs.text(t)} AS table_name, {rs.text(c)} AS column_name, "
+                 f"count(*) FILTER (WHERE {rs.missing(t, c)})::BIGINT AS missing, count(*)::BIGINT AS rows, "
+                 f"count(*) FILTER (WHERE {rs.missing(t, c)}) / count(*) AS ratio FROM {t}", "all")
+
+COLUMN_MEANS_SQL = rs.per_table_column(
+    lambda t, c: f"SELECT {rs.text(t)} AS table_name, {rs.text(c)} AS column_name, "
+                 f"avg({rs.clean_value(t, c)})::DOUBLE AS mean FROM {t}", "numeric")
+
+COLUMN_MODES_SQL = rs.per_table_column(
+    lambda t, c: f"SELECT {rs.text(t)} AS table_name, {rs.text(c)} AS column_name, m.v AS mode, m.n AS frequency "
+                 f"FROM (SELECT 1) one LEFT JOIN (SELECT {rs.quote(c)} AS v, count(*)::BIGINT AS n FROM {t} "
+                 f"WHERE {rs.quote(c)} IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1) m ON TRUE", "string")
+
+SENTINEL_PROFILE_SQL = rs.per_table_column(
+    lambda t, c: f"SELECT {rs.text(t)} AS table_name, {rs.text(c)} AS column_name, "
+                 f"count(*) FILTER (WHERE {rs.quote(c)} IN {rs.SENTINEL_LIST})::BIGINT AS sentinel_cells, "
+                 f"count(*) FILTER (WHERE {rs.quote(c)} IN {rs.SENTINEL_LIST}) > 0 AS has_sentinel, "
+                 f"count(*) FILTER (WHERE {rs.quote(c)} IS NULL) > 0 AS has_null FROM {t}", "string")
+
+CATEGORY_LEVELS_SQL = rs.per_table_column(
+    lambda t, c: f"SELECT {rs.text(t)} AS table_name, {rs.text(c)} AS column_name, {rs.quote(c)} AS value, "
+                 f"count(*)::BIGINT AS count FROM {t} WHERE {rs.quote(c)} IS NOT NULL GROUP BY {rs.quote(c)}",
+    "string")
+
+APPROX_CATEGORY_CARDINALITY_SQL = rs.per_table_column(
+    lambda t, c: f"SELECT {rs.text(t)} AS table_name, {rs.text(c)} AS column_name, "
+                 f"count(DISTINCT {rs.quote(c)})::DOUBLE AS approx_distinct, "
+                 f"count(DISTINCT {rs.quote(c)}) > 1000 AS too_many FROM {t}", "string")
+
+DROP_SPARSE_COLUMNS_SQL = rs.per_table_column(
+    lambda t, c: f"SELECT {rs.text(t)} AS table_name, {rs.text(c)} AS column_name, "
+                 f"count(*) FILTER (WHERE {rs.missing(t, c)}) / count(*) AS null_ratio, "
+                 f"count(*) FILTER (WHERE {rs.missing(t, c)}) >= {threshold_for(t)} * count(*) AS dropped FROM {t}",
+    "numeric", skip_keys=True)

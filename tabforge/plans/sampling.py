@@ -62,3 +62,20 @@ def label_histogram(spark: SparkSession, root: str) -> DataFrame:
               .groupBy("target").agg(F.count(F.lit(1)).alias("count")))
     rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("target"))) - 1
     return counts.select("target", "count", rank.cast("int").alias("pos"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SLICE_ROWS_SQL = """
+SELECT pos, sk_id_curr, target FROM (
+  SELECT (row_number() OVER (ORDER BY sk_id_curr) - 1)::BIGINT AS pos, sk_id_curr, target,
+         count(*) OVER () AS n FROM application_train)
+WHERE pos >= n // 2 AND pos < least(n + 10, n)"""
+
+ASSIGN_BATCHES_SQL = """
+SELECT sk_id_curr, pos, (pos // 1000)::BIGINT AS batch_id FROM (
+  SELECT sk_id_curr, (row_number() OVER (ORDER BY sk_id_curr) - 1)::BIGINT AS pos FROM application_train)"""
+
+LABEL_HISTOGRAM_SQL = """
+SELECT target, n AS count, (row_number() OVER (ORDER BY n DESC, target) - 1)::INT AS pos FROM (
+  SELECT target, count(*)::BIGINT AS n FROM application_train WHERE target IS NOT NULL GROUP BY target)"""
