@@ -29,6 +29,7 @@ to the smallest value by code point.  The placeholder policy is ``always``,
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -138,8 +139,10 @@ def fit_cleaner(
     strings, numerics = split_kinds(df, exclude)
     if not impute:
         numerics = []
-    stats = column_stats(df, strings, numerics, sentinels)
-    counts = collect_level_counts(df, strings, max_levels)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        stats_job = pool.submit(column_stats, df, strings, numerics, sentinels)
+        counts_job = pool.submit(collect_level_counts, df, strings, max_levels)
+        stats, counts = stats_job.result(), counts_job.result()
     spec = CleanSpec(threshold=threshold, policy=policy, sentinels=tuple(sentinels),
                      kept=tuple(c for c in df.columns if c.lower() in {e.lower() for e in exclude}),
                      rows=stats.rows)

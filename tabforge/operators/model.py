@@ -14,6 +14,7 @@ loss, accuracy and AUC on the training and validation rows after each round.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -60,7 +61,19 @@ def predict_proba(model: MultilayerPerceptronClassificationModel, df: DataFrame,
 
 
 def evaluate(scored: DataFrame, label: str) -> dict[str, float]:
-    """Loss, accuracy (argmax with ties to class 0) and exact AUC of ``p1`` over ``scored``."""
+    """Loss, accuracy (argmax with ties to class 0) and exact AUC of ``p1`` over ``scored``.
+
+    The scored rows are persisted for the few aggregate jobs and released afterwards, so
+    the network runs once per row.
+    """
+    scored = scored.select(F.col(label).cast("int").alias(label), "p0", "p1").persist()
+    try:
+        return _evaluate(scored, label)
+    finally:
+        scored.unpersist()
+
+
+def _evaluate(scored: DataFrame, label: str) -> dict[str, float]:
     row = scored.agg(F.avg(probability_cross_entropy(F.col("p1"), F.col(label))).alias("loss"),
                      F.avg(((F.col("p1") > F.col("p0")).cast("int") == F.col(label)).cast("double")).alias("accuracy")
                      ).collect()[0]
@@ -76,7 +89,10 @@ def train_in_rounds(train: DataFrame, valid: DataFrame, features: str, label: st
     for r in range(1, rounds + 1):
         model = train_classifier(train, features, label, width, hidden=hidden, seed=seed, max_iter=iters_per_round,
                                  block_size=block_size, initial_weights=model.weights if model else None)
-        for split, part in (("train", train), ("valid", valid)):
-            m = evaluate(predict_proba(model, part, features, [label]), label)
+        splits = (("train", train), ("valid", valid))
+        with ThreadPoolExecutor(max_workers=len(splits)) as pool:
+            results = list(pool.map(lambda sp: evaluate(predict_proba(model, sp[1], features, [label]), label),
+                                    splits))
+        for (split, _), m in zip(splits, results):
             curve.append((r, split, m["loss"], m["accuracy"], m["auc"]))
     return model, curve

@@ -30,9 +30,14 @@ MAX63 = (1 << 63) - 1
 DEFAULT_BUCKET_BITS = 8
 
 
-def random_key(seed: int, ids: Sequence[str]) -> Column:
-    """A non-negative 63-bit pseudo-random number per row, fixed by the seed and the ids."""
-    return F.xxhash64(F.lit(int(seed)), *[qcol(c) for c in ids]).bitwiseAND(F.lit(MAX63))
+def random_key(seed: int, ids: Sequence[str], purpose: str = "") -> Column:
+    """A non-negative 63-bit pseudo-random number per row, fixed by the seed, purpose and ids.
+
+    Different random steps of one job (drawing a sample, then splitting it) must use
+    different ``purpose`` strings; with the same seed and purpose two steps would see the
+    same order and their choices would be correlated.
+    """
+    return F.xxhash64(F.lit(int(seed)), F.lit(purpose), *[qcol(c) for c in ids]).bitwiseAND(F.lit(MAX63))
 
 
 def _positions(df: DataFrame, bucket: Column, order: list[Column], pos_col: str) -> tuple[DataFrame, int]:
@@ -54,9 +59,9 @@ def _positions(df: DataFrame, bucket: Column, order: list[Column], pos_col: str)
 
 
 def shuffle_positions_counted(df: DataFrame, ids: Sequence[str], seed: int, pos_col: str = "pos",
-                              bucket_bits: int = DEFAULT_BUCKET_BITS) -> tuple[DataFrame, int]:
+                              bucket_bits: int = DEFAULT_BUCKET_BITS, purpose: str = "shuffle") -> tuple[DataFrame, int]:
     """0-based positions of a seeded random permutation of the rows of ``df``, and the row count."""
-    keyed = df.withColumn("_rk", random_key(seed, ids))
+    keyed = df.withColumn("_rk", random_key(seed, ids, purpose))
     bucket = F.shiftrightunsigned(F.col("_rk"), 63 - bucket_bits)
     order = [F.col("_rk")] + [qcol(c) for c in ids]
     out, n = _positions(keyed, bucket, order, pos_col)
@@ -64,9 +69,9 @@ def shuffle_positions_counted(df: DataFrame, ids: Sequence[str], seed: int, pos_
 
 
 def shuffle_positions(df: DataFrame, ids: Sequence[str], seed: int, pos_col: str = "pos",
-                      bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+                      bucket_bits: int = DEFAULT_BUCKET_BITS, purpose: str = "shuffle") -> DataFrame:
     """0-based positions of a seeded random permutation of the rows of ``df``."""
-    return shuffle_positions_counted(df, ids, seed, pos_col, bucket_bits)[0]
+    return shuffle_positions_counted(df, ids, seed, pos_col, bucket_bits, purpose)[0]
 
 
 def range_bucket(c: Column, bounds: Sequence[float]) -> Column:
@@ -113,7 +118,7 @@ def split_by_rate(df: DataFrame, ids: Sequence[str], seed: int, rate: float,
                   split_col: str = "split") -> DataFrame:
     """Exactly ``int(n * rate)`` rows labelled train (the first positions), the rest valid."""
     check_rate(rate)
-    positioned, n = shuffle_positions_counted(df, ids, seed)
+    positioned, n = shuffle_positions_counted(df, ids, seed, purpose="split")
     cut = int(n * rate)
     return positioned.withColumn(split_col, F.when(F.col("pos") < cut, "train").otherwise("valid")).drop("pos")
 
@@ -122,7 +127,7 @@ def sample_exact(df: DataFrame, ids: Sequence[str], seed: int, n: int) -> DataFr
     """Exactly ``n`` rows without replacement; asking for more rows than exist is an error."""
     if n < 0:
         raise ValueError("n must not be negative")
-    positioned, total = shuffle_positions_counted(df, ids, seed)
+    positioned, total = shuffle_positions_counted(df, ids, seed, purpose="sample")
     if n > total:
         raise ValueError(f"cannot draw {n} rows from {total}")
     return positioned.where(F.col("pos") < n).drop("pos")
@@ -141,7 +146,7 @@ def undersample(df: DataFrame, ids: Sequence[str], label: str, seed: int,
     if n_min > n_maj:
         raise ValueError(f"{n_min} rows of class {minority} exceed {n_maj} rows of class {majority}")
     keep_min = df.where(qcol(label) == minority)
-    drawn = shuffle_positions(df.where(qcol(label) == majority), ids, seed)
+    drawn = shuffle_positions(df.where(qcol(label) == majority), ids, seed, purpose="undersample")
     return keep_min.unionByName(drawn.where(F.col("pos") < n_min).drop("pos"))
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,20 @@ from tabforge.functions.columns import qcol
 from tabforge.runtime import new_run_dir
 
 FeaturePairs = list[tuple[str, str]]  # (reported name, physical column)
+T = TypeVar("T")
+
+
+def run_concurrently(*jobs: Callable[[], T]) -> list[T]:
+    """Run independent driver-side steps (each submitting its own Spark jobs) at the same time.
+
+    Fits of different tables do not depend on each other; submitting them together lets
+    the scheduler fill the cluster with their tasks instead of running small jobs one by one.
+    """
+    if len(jobs) == 1:
+        return [jobs[0]()]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tabforge.operators.clean import apply_cleaner
 from tabforge.operators.features import apply_minmax, assemble, fit_minmax, pca_project, union_by_name
 from tabforge.plans import reference_sql as rs
 from tabforge.plans.cleaning import fit_table
-from tabforge.plans.common import FeaturePairs, write_and_read, write_output
+from tabforge.plans.common import FeaturePairs, run_concurrently, write_and_read, write_output
 from tabforge.plans.rollups import attach, bureau_rollup, previous_application_rollup
 from tabforge.runtime import new_run_dir
 from tabforge.sources.tables import read_table
@@ -56,11 +56,17 @@ def _with_rollups(cleaned: DataFrame, pairs: FeaturePairs, rollups) -> tuple[Dat
 
 def build_feature_matrix(spark: SparkSession, root: str) -> FeatureMatrix:
     run = new_run_dir(spark, "feature_matrix")
-    rollups = [(bureau_rollup(spark, root), "BR"), (previous_application_rollup(spark, root), "PA")]
+    raws = {t: read_table(spark, root, t) for t in ("application_train", "application_test")}
+    bureau, previous, train_spec, test_spec = run_concurrently(
+        lambda: bureau_rollup(spark, root), lambda: previous_application_rollup(spark, root),
+        lambda: fit_table(raws["application_train"], "application_train"),
+        lambda: fit_table(raws["application_test"], "application_test"))
+    rollups = [(bureau, "BR"), (previous, "PA")]
+    specs = {"application_train": train_spec, "application_test": test_spec}
     sides, pairs_by_column = {}, {}
     for table, is_train in (("application_train", True), ("application_test", False)):
-        raw = read_table(spark, root, table)
-        spec = fit_table(raw, table)
+        raw = raws[table]
+        spec = specs[table]
         keep = (ID, LABEL) if LABEL in raw.columns else (ID,)
         cleaned = apply_cleaner(raw, spec, keep=keep)
         if LABEL not in raw.columns:

@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import qcol
 from tabforge.operators.clean import CleanSpec, apply_cleaner, fit_cleaner
 from tabforge.operators.relational import latest_per_key
-from tabforge.plans.common import FeaturePairs, Rollup, clashing_renames, mean_rollup, rename_pairs, write_and_read
+from tabforge.plans.common import (
+    FeaturePairs,
+    Rollup,
+    clashing_renames,
+    mean_rollup,
+    rename_pairs,
+    run_concurrently,
+    write_and_read,
+)
 from tabforge.runtime import new_run_dir
 from tabforge.sources.tables import ORDER_COLUMN, POSITION_COLUMNS, read_table
 
@@ -76,9 +84,10 @@ def attach(left: DataFrame, left_pairs: FeaturePairs, right: DataFrame, right_pa
 def bureau_rollup_frames(spark: SparkSession, loans: DataFrame, history: DataFrame) -> Rollup:
     """Bureau rollup from the loan table and its history (with storage-position columns)."""
     run = new_run_dir(spark, "bureau_rollup")
-    loan_spec = fit_cleaner(loans, threshold=CHILD_THRESHOLD, policy="if_no_nulls",
-                            exclude=("sk_id_bureau", "sk_id_curr"))
-    history_spec = fit_history(history, ("sk_id_bureau",), "never")
+    loan_spec, history_spec = run_concurrently(
+        lambda: fit_cleaner(loans, threshold=CHILD_THRESHOLD, policy="if_no_nulls",
+                            exclude=("sk_id_bureau", "sk_id_curr")),
+        lambda: fit_history(history, ("sk_id_bureau",), "never"))
     latest = latest_cleaned(history, history_spec, "sk_id_bureau", ORDER_COLUMN["bureau_balance"],
                             ("sk_id_bureau",))
     cleaned_loans = apply_cleaner(loans, loan_spec, keep=("sk_id_curr", "sk_id_bureau"))
@@ -106,11 +115,13 @@ PREVIOUS_HISTORIES = (
 
 
 def fit_previous(apps: DataFrame, histories: dict[str, DataFrame]) -> dict[str, CleanSpec]:
-    specs = {"previous_application": fit_cleaner(apps, threshold=CHILD_THRESHOLD, policy="if_no_nulls",
-                                                 exclude=("sk_id_prev", "sk_id_curr"))}
-    for name, _ in PREVIOUS_HISTORIES:
-        specs[name] = fit_history(histories[name], ("sk_id_prev", "sk_id_curr"), "if_no_nulls")
-    return specs
+    """Cleaning fits of the applications and each history table, submitted together."""
+    names = ["previous_application"] + [name for name, _ in PREVIOUS_HISTORIES]
+    jobs = [lambda: fit_cleaner(apps, threshold=CHILD_THRESHOLD, policy="if_no_nulls",
+                                exclude=("sk_id_prev", "sk_id_curr"))]
+    jobs += [lambda f=histories[name]: fit_history(f, ("sk_id_prev", "sk_id_curr"), "if_no_nulls")
+             for name, _ in PREVIOUS_HISTORIES]
+    return dict(zip(names, run_concurrently(*jobs)))
 
 
 def join_previous(apps: DataFrame, histories: dict[str, DataFrame],

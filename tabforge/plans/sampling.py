@@ -37,7 +37,7 @@ def train_valid_split(spark: SparkSession, root: str, rate: float = 0.8, seed: i
 def sample_exact(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly floor(rows / 10) labelled applicants drawn without replacement."""
     df = _labelled(spark, root)
-    positioned, n = sampling.shuffle_positions_counted(df, ["sk_id_curr"], seed)
+    positioned, n = sampling.shuffle_positions_counted(df, ["sk_id_curr"], seed, purpose="sample")
     return positioned.where(F.col("pos") < n // 10).select("sk_id_curr", "target")
 
 
