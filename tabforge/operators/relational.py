@@ -54,8 +54,12 @@ def group_mean(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 
 
 def lookup_rows(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose key appears in ``ids``, once however often it repeats there."""
-    return df.join(ids.select(qcol(key)), [key], "left_semi")
+    """Rows of ``df`` whose key appears in ``ids``, once however often it repeats there.
+
+    The id list is made distinct first; that aggregation runs map-side, so an id repeated
+    millions of times reaches the join as one row per map task, not as a hot partition.
+    """
+    return df.join(ids.select(qcol(key)).distinct(), [key], "left_semi")
 
 
 def zero_fill_dense(df: DataFrame, columns: Sequence[str], threshold: float) -> tuple[DataFrame, dict[str, float]]:

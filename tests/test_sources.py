@@ -50,3 +50,11 @@ def test_ingest_rejects_every_copy_of_a_repeated_key(spark):
     assert got[(2, 0)] is None
     assert got[(3, 5)] == "target not 0 or 1"
     assert got[(None, 0)] == "null sk_id_curr"
+
+
+def test_csv_scan_round_trip_equals_parquet(spark, sf001):
+    from tabforge.plans.exports import csv_scan
+
+    got = sorted(tuple(r) for r in csv_scan(spark, sf001).collect())
+    want = sorted(tuple(r) for r in read_table(spark, sf001, "bureau").collect())
+    assert got == want
