@@ -27,7 +27,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     if schema is None:
         return spark.read.csv(path, header=True, inferSchema=True, nullValue="NA")
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.csv(path, header=True, schema=text, enforceSchema=False)
+    raw = spark.read.csv(path, header=True, schema=text, enforceSchema=False,
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     cols = []
     for f in schema.fields:
         c = F.when(qcol(f.name).isin(*na_tokens), F.lit(None)).otherwise(qcol(f.name))
@@ -38,8 +39,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Write ``df`` as CSV part files under ``path`` (which must not exist yet)."""
-    df.write.csv(path, header=header)
+    """Write ``df`` as CSV part files under ``path`` (which must not exist yet).
+
+    Leading and trailing spaces are kept: category values differ by them.
+    """
+    df.write.csv(path, header=header, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def write_rollup_csv(df: DataFrame, path: str, key: str) -> None:
