@@ -37,11 +37,12 @@ def to_training_rows(df: DataFrame, features: str, label: str | None) -> DataFra
 
 def train_classifier(df: DataFrame, features: str, label: str, width: int, *,
                      hidden: Sequence[int] = DEFAULT_HIDDEN, seed: int = 1, max_iter: int = 100,
-                     block_size: int = 128, initial_weights=None) -> MultilayerPerceptronClassificationModel:
+                     block_size: int = 128, initial_weights=None, solver: str = "l-bfgs",
+                     step_size: float = 0.03) -> MultilayerPerceptronClassificationModel:
     """Fit a ``width``-hidden...-2 network on an ``array<double>`` feature column."""
     mlp = MultilayerPerceptronClassifier(
         featuresCol="_features", labelCol="_label", layers=[width, *hidden, 2], seed=seed,
-        maxIter=max_iter, blockSize=block_size, solver="l-bfgs")
+        maxIter=max_iter, blockSize=block_size, solver=solver, stepSize=step_size)
     if initial_weights is not None:
         mlp.setInitialWeights(initial_weights)
     return mlp.fit(to_training_rows(df, features, label))
@@ -83,16 +84,32 @@ def _evaluate(scored: DataFrame, label: str) -> dict[str, float]:
 
 def train_in_rounds(train: DataFrame, valid: DataFrame, features: str, label: str, width: int, *,
                     rounds: int, iters_per_round: int, hidden: Sequence[int] = DEFAULT_HIDDEN, seed: int = 1,
-                    block_size: int = 128):
-    """Train for ``rounds`` rounds, each warm-started from the last; returns (model, curve rows)."""
-    model, curve = None, []
+                    block_size: int = 128, solver: str = "l-bfgs", step_size: float = 0.03,
+                    early_stopping: bool = True):
+    """Train for ``rounds`` rounds, each warm-started from the kept weights; returns (model, curve rows).
+
+    With ``early_stopping`` a round's weights are kept only when they lower the validation
+    loss.  The first round that does not ends training (a deterministic solver restarted
+    from the same weights would only repeat it), and the remaining rounds report the kept
+    model.  Curve rows are ``(round, split, loss, accuracy, auc)``.
+    """
+    model, kept, stopped, curve = None, None, False, []
+    splits = (("train", train), ("valid", valid))
     for r in range(1, rounds + 1):
-        model = train_classifier(train, features, label, width, hidden=hidden, seed=seed, max_iter=iters_per_round,
-                                 block_size=block_size, initial_weights=model.weights if model else None)
-        splits = (("train", train), ("valid", valid))
-        with ThreadPoolExecutor(max_workers=len(splits)) as pool:
-            results = list(pool.map(lambda sp: evaluate(predict_proba(model, sp[1], features, [label]), label),
-                                    splits))
-        for (split, _), m in zip(splits, results):
+        if not stopped:
+            candidate = train_classifier(train, features, label, width, hidden=hidden, seed=seed,
+                                         max_iter=iters_per_round, block_size=block_size,
+                                         initial_weights=model.weights if model else None,
+                                         solver=solver, step_size=step_size)
+            with ThreadPoolExecutor(max_workers=len(splits)) as pool:
+                results = list(pool.map(
+                    lambda sp: evaluate(predict_proba(candidate, sp[1], features, [label]), label), splits))
+            metrics = dict(zip([name for name, _ in splits], results))
+            if kept is None or not early_stopping or metrics["valid"]["loss"] < kept["valid"]["loss"]:
+                model, kept = candidate, metrics
+            else:
+                stopped = True
+        for split, _ in splits:
+            m = kept[split]
             curve.append((r, split, m["loss"], m["accuracy"], m["auc"]))
     return model, curve

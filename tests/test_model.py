@@ -46,3 +46,12 @@ def test_rounds_continue_from_previous_weights(spark, data):
                                              (3, "train"), (3, "valid")]
     train_losses = [r[2] for r in curve if r[1] == "train"]
     assert train_losses[-1] < train_losses[0]
+
+
+def test_early_stopping_keeps_the_best_validation_loss(spark, data):
+    train, valid = data
+    _, curve = mlp.train_in_rounds(train, valid, "features", "target", 3, rounds=6, iters_per_round=15,
+                                   hidden=(16, 16), seed=4)
+    valid_losses = [r[2] for r in curve if r[1] == "valid"]
+    assert all(b <= a for a, b in zip(valid_losses, valid_losses[1:]))
+    assert len(curve) == 12
