@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import nan_to_null, qcol
@@ -36,7 +36,7 @@ def fit_minmax(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float |
     return {c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(columns)}
 
 
-def minmax_expr(c: str, lo: float | None, hi: float | None) -> float:
+def minmax_expr(c: str, lo: float | None, hi: float | None) -> Column:
     x = nan_to_null(qcol(c).cast("double"))
     if lo is None or hi is None or hi == lo:
         return F.when(x.isNotNull(), F.lit(0.0))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import is_missing, long_format, qcol, split_kinds
 from tabforge.operators.clean import CleanSpec, apply_cleaner, clean_long, feature_report, fit_cleaner
 from tabforge.plans import reference_sql as rs
-from tabforge.plans.common import write_output
+from tabforge.plans.common import run_concurrently, write_output
 from tabforge.plans.profiling import threshold_for
 from tabforge.sources.tables import KEYS, LABEL, POSITION_COLUMNS, TABLES, read_table
 
@@ -125,9 +125,9 @@ def impute_mode(spark: SparkSession, root: str) -> DataFrame:
 
 def replace_sentinels(spark: SparkSession, root: str) -> DataFrame:
     """Mode and number of placeholder cells replaced per string column, under each table's policy."""
+    specs = run_concurrently(*[lambda t=t: fit_table(read_table(spark, root, t), t) for t in TABLES])
     rows = []
-    for table in TABLES:
-        spec = fit_table(read_table(spark, root, table), table)
+    for table, spec in zip(TABLES, specs):
         rows += [(table, s.column, s.mode, s.replaced_cells if s.replace else 0) for s in spec.strings]
     return spark.createDataFrame(rows, "table_name string, column_name string, mode string, replaced bigint")
 

@@ -97,16 +97,20 @@ def drop_sparse_columns(spark: SparkSession, root: str) -> DataFrame:
     """
     from tabforge.plans.common import write_output
 
-    reports, pruned = [], {}
-    for t in TABLES:
+    from tabforge.plans.common import run_concurrently
+
+    def report(t: str):
         df = read_table(spark, root, t)
         _, numerics = split_kinds(df, exclude=[LABEL])
         numerics = [c for c in numerics if not is_key(c)]
         stats = profile.column_stats(df, [], numerics, distinct=False)
-        limit = threshold_for(t)
-        rows = [(t, c, stats.ratio(c), stats.ratio(c) >= limit) for c in numerics]
+        rows = [(t, c, stats.ratio(c), stats.ratio(c) >= threshold_for(t)) for c in numerics]
+        return t, df.drop(*[c for _, c, _, dropped in rows if dropped]), rows
+
+    reports, pruned = [], {}
+    for t, df, rows in run_concurrently(*[lambda t=t: report(t) for t in TABLES]):
         reports += rows
-        pruned[t] = df.drop(*[c for _, c, _, dropped in rows if dropped])
+        pruned[t] = df
     write_output(spark, "drop_sparse_columns", pruned)
     return spark.createDataFrame(
         reports, "table_name string, column_name string, null_ratio double, dropped boolean")

@@ -4,6 +4,7 @@ import pytest
 
 from tabforge.operators.clean import apply_cleaner, fit_cleaner
 
+# A small table made up for the test: a mean to impute, a sparse column, placeholders and gaps.
 SCHEMA = "id bigint, n int, sparse double, cat string, gap string"
 ROWS = [
     (1, 1, 10.0, "b", "u"),

@@ -10,6 +10,7 @@ from tabforge.runtime import new_run_dir
 
 
 def _g2(spark, history_rows):
+    # Loans and monthly statuses made up for the test.
     loans = spark.createDataFrame([(1, 10, 100.0), (1, 11, None), (2, 20, 300.0), (2, 21, 200.0)],
                                   "entity_id bigint, loan_id bigint, amount double")
     history = spark.createDataFrame(history_rows, "loan_id bigint, month int, s string, pos bigint")

@@ -27,6 +27,7 @@ def test_csv_round_trip_with_several_null_tokens(spark):
     folder = tempfile.mkdtemp(prefix="tabforge-csv-")
     path = os.path.join(folder, "in.csv")
     with open(path, "w") as f:
+        # Rows made up for the test, including a malformed number.
         f.write("sk_id_curr,x,s\n1,1.5,a\n2,NA,\n3,,b\n4,oops,NA\n")
     schema = SCHEMAS["application_train"]
     from pyspark.sql import types as T
@@ -44,6 +45,7 @@ def test_csv_round_trip_with_several_null_tokens(spark):
 
 
 def test_ingest_rejects_every_copy_of_a_repeated_key(spark):
+    # Applicant rows made up for the test: a repeated id, a bad label and a missing id.
     df = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, 5), (None, 0)], "sk_id_curr bigint, target int")
     got = {(r["sk_id_curr"], r["target"]): r["reason"] for r in validate(df, "application_train").collect()}
     assert got[(1, 0)] == got[(1, 1)] == "repeated sk_id_curr"
