@@ -124,6 +124,7 @@ def feature_matrix_balanced(spark: SparkSession, root: str, seed: int = DEFAULT_
 def feature_matrix_pca(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The scaled features of all applicants projected on their ``k`` leading principal axes."""
     m = build_feature_matrix(spark, root)
+    k = min(k, m.table.count())  # no more axes than rows
     projected = pca_project(m.table, m.columns, k, keep=(ID, IS_TRAIN, LABEL))
     written = write_output(spark, "feature_matrix_pca", {"projected": projected})["projected"]
     _write_sides(spark, "feature_matrix_pca", written, [ID, LABEL, "components"], [ID, "components"])
