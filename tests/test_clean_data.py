@@ -76,3 +76,27 @@ def test_null_profile_and_modes_match_pandas(spark, sf001):
                 m = _mode(df[c])
                 assert modes[(table, c)]["mode"] == m
                 assert modes[(table, c)]["frequency"] == int((df[c] == m).sum())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("table,job", [
+    ("bureau_balance", cleaning.clean_bureau_balance),
+    ("pos_cash_balance", cleaning.clean_pos_cash_balance),
+    ("installments_payments", cleaning.clean_installments_payments),
+    ("credit_card_balance", cleaning.clean_credit_card_balance),
+])
+def test_history_reports_match_brute_force(spark, data_root, folder, table, job):
+    root = os.path.join(data_root, folder)
+    raw = pd.read_parquet(os.path.join(root, f"{table}.parquet"))
+    want = brute_clean(raw, set(cleaning.excluded(table)), profiling.threshold_for(table), cleaning.policy_for(table))
+    got = {r["feature"]: r for r in job(spark, root).collect()}
+    assert sorted(got) == sorted(want.columns)
+    for feature, values in want.items():
+        assert got[feature]["total"] == pytest.approx(values.sum(), rel=1e-9)
+        rule = got[feature]["rule"]
+        if rule == "indicator":
+            assert feature == f"{got[feature]['source']}_{got[feature]['level']}"
+        else:
+            assert got[feature]["source"] == feature
+            missing = raw[feature].isna().sum()
+            assert rule == ("keep" if missing == 0 else "mean")
