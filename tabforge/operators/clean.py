@@ -99,7 +99,7 @@ class CleanSpec:
         return [(f.name, f.column) for f in self.features]
 
 
-class _Names:
+class UniqueNames:
     """Hands out physical column names that are unique case-insensitively."""
 
     def __init__(self, taken):
@@ -146,7 +146,7 @@ def fit_cleaner(
     spec = CleanSpec(threshold=threshold, policy=policy, sentinels=tuple(sentinels),
                      kept=tuple(c for c in df.columns if c.lower() in {e.lower() for e in exclude}),
                      rows=stats.rows)
-    names = _Names(spec.kept)
+    names = UniqueNames(spec.kept)
 
     for c in numerics:
         r = stats.ratio(c)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import long_format, qcol, split_kinds
-from tabforge.operators.clean import apply_cleaner
+from tabforge.operators.clean import UniqueNames, apply_cleaner
 from tabforge.operators.features import apply_minmax, assemble, fit_minmax, pca_project, union_by_name
 from tabforge.plans import reference_sql as rs
 from tabforge.plans.cleaning import fit_table
@@ -63,20 +63,26 @@ def build_feature_matrix(spark: SparkSession, root: str) -> FeatureMatrix:
         lambda: fit_table(raws["application_test"], "application_test"))
     rollups = [(bureau, "BR"), (previous, "PA")]
     specs = {"application_train": train_spec, "application_test": test_spec}
-    sides, pairs_by_column = {}, {}
-    for table, is_train in (("application_train", True), ("application_test", False)):
+    joined_sides = {}
+    for table in ("application_train", "application_test"):
         raw = raws[table]
-        spec = specs[table]
-        keep = (ID, LABEL) if LABEL in raw.columns else (ID,)
-        cleaned = apply_cleaner(raw, spec, keep=keep)
-        if LABEL not in raw.columns:
-            cleaned = cleaned.withColumn(LABEL, F.lit(None).cast("int"))
-        joined, pairs = _with_rollups(cleaned, spec.feature_pairs, rollups)
-        sides[table] = joined.withColumn(IS_TRAIN, F.lit(is_train))
-        for name, column in pairs:
-            if pairs_by_column.setdefault(column, name) != name:
-                raise ValueError(f"column {column!r} stands for two features")
-    features = [(name, column) for column, name in pairs_by_column.items()]
+        cleaned = apply_cleaner(raw, specs[table], keep=(ID, LABEL) if LABEL in raw.columns else (ID,))
+        joined_sides[table] = _with_rollups(cleaned, specs[table].feature_pairs, rollups)
+    # One physical column name per feature for both tables, whatever names each table's
+    # own cleaning gave (they differ when values differ only in case).
+    names = UniqueNames((ID, LABEL, IS_TRAIN))
+    features, physical = [], {}
+    for table in ("application_train", "application_test"):
+        for name, _ in joined_sides[table][1]:
+            if name not in physical:
+                physical[name] = names.claim(name)
+                features.append((name, physical[name]))
+    sides = {}
+    for table, is_train in (("application_train", True), ("application_test", False)):
+        joined, pairs = joined_sides[table]
+        label = qcol(LABEL).cast("int") if LABEL in joined.columns else F.lit(None).cast("int")
+        sides[table] = joined.select(qcol(ID), label.alias(LABEL), F.lit(is_train).alias(IS_TRAIN),
+                                     *[qcol(column).alias(physical[name]) for name, column in pairs])
     stacked = union_by_name(sides, "_origin").drop("_origin")
     filled = stacked.select(qcol(ID), qcol(IS_TRAIN), qcol(LABEL).cast("int").alias(LABEL),
                             *[F.coalesce(qcol(c).cast("double"), F.lit(0.0)).alias(c) for _, c in features])

@@ -28,8 +28,9 @@ def test_pca_components_match_numpy(spark, sf001):
     cols = [c for c in df.columns if df[c].dtype != object and c not in ("sk_id_curr", "target")]
     x = df[cols].astype(float)
     x = x.fillna(x.mean())
-    span = x.max() - x.min()
-    x = ((x - x.min()) / span.where(span != 0, 1)).where(span != 0, 0.0)
+    lo, span = x.min(), x.max() - x.min()
+    x = (x - lo) / span.replace(0.0, 1.0)
+    x.loc[:, (span == 0).to_numpy()] = 0.0
     centred = (x - x.mean()).to_numpy()
     _, _, vt = np.linalg.svd(centred, full_matrices=False)
     want = pd.DataFrame(centred @ vt[:5].T, index=df["sk_id_curr"])
