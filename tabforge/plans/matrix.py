@@ -169,9 +169,9 @@ def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_applicants(spark: SparkSession, root: str) -> DataFrame:
-    """Both applicant tables stacked by name, tagged with their origin."""
-    train = read_table(spark, root, "application_train")
-    test = read_table(spark, root, "application_test")
+    """Both applicant tables stacked by name, tagged with their origin; values as stored (NaN kept)."""
+    train = read_table(spark, root, "application_train", nan_as_null=False)
+    test = read_table(spark, root, "application_test", nan_as_null=False)
     stacked = union_by_name({"train": train, "test": test}, "origin")
     return stacked.select(ID, LABEL, "origin", "income_total")
 
@@ -255,10 +255,9 @@ ATTACH_LABEL_SQL = (_UNION + "SELECT s.sk_id_curr, s.column_name, s.value, a.tar
                     + ") s JOIN application_train a ON s.sk_id_curr = a.sk_id_curr WHERE s.is_train")
 
 UNION_APPLICANTS_SQL = """
-SELECT sk_id_curr, target, 'train' AS origin, CASE WHEN isnan(income_total) THEN NULL ELSE income_total END AS income_total
-FROM application_train
+SELECT sk_id_curr, target, 'train' AS origin, income_total FROM application_train
 UNION ALL
-SELECT sk_id_curr, NULL::INT, 'test', CASE WHEN isnan(income_total) THEN NULL ELSE income_total END FROM application_test"""
+SELECT sk_id_curr, NULL::INT, 'test', income_total FROM application_test"""
 
 SPLIT_BY_ORIGIN_SQL = """
 SELECT 'train' AS origin, count(*)::BIGINT AS rows, count(DISTINCT sk_id_curr)::BIGINT AS distinct_ids FROM application_train
