@@ -40,8 +40,12 @@ def _rollup_rows(spark: SparkSession, loans: DataFrame, latest: DataFrame, fitte
                        dense=fitted.dense).table
 
 
-def run_bureau_rollup_stream(spark: SparkSession, root: str, fitted: Rollup, run: str) -> None:
-    """Stream ``bureau_balance`` from ``root`` and keep ``<run>/rollup`` current."""
+def run_bureau_rollup_stream(spark: SparkSession, root: str, fitted: Rollup, run: str,
+                             snapshot_every: int = 20) -> None:
+    """Stream ``bureau_balance`` from ``root`` and keep ``<run>/rollup`` current.
+
+    Both upsert tables are folded into snapshots every ``snapshot_every`` batches.
+    """
     table = "bureau_balance"
     schema = SCHEMAS[table]
     loans = read_table(spark, root, "bureau")
@@ -63,6 +67,9 @@ def run_bureau_rollup_stream(spark: SparkSession, root: str, fitted: Rollup, run
             their_loans.select("sk_id_bureau"), "sk_id_bureau", "left_semi")
         rows = _rollup_rows(spark, their_loans, current, fitted, f"{run}/batch-{batch_id}")
         upsert.write_batch(rows, rollup_path, batch_id + 1)
+        if batch_id and batch_id % snapshot_every == 0:
+            upsert.snapshot(spark, latest_path, schema, ["sk_id_bureau"], batch_id)
+            upsert.snapshot(spark, rollup_path, fitted.table.schema, [fitted.key], batch_id + 1)
 
     query = (state.writeStream.outputMode("update").foreachBatch(update)
              .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())

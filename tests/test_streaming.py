@@ -44,3 +44,18 @@ def test_streamed_rollup_equals_batch_rollup(spark, sf0001):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert (v is None and got[k] is None) or abs(v - got[k]) < 1e-9
+
+
+def test_snapshot_then_later_batches_read_as_latest(spark):
+    from tabforge.streaming import upsert
+
+    path = new_run_dir(spark, "test_upsert")
+    schema = "k bigint, v string"
+    upsert.write_batch(spark.createDataFrame([(1, "a"), (2, "b")], schema), path, 0)
+    upsert.write_batch(spark.createDataFrame([(2, "c")], schema), path, 1)
+    assert not upsert.write_batch(spark.createDataFrame([(2, "zzz")], schema), path, 1)
+    upsert.snapshot(spark, path, spark.createDataFrame([], schema).schema, ["k"], 1)
+    upsert.write_batch(spark.createDataFrame([(1, "d"), (3, "e")], schema), path, 2)
+    got = sorted(tuple(r) for r in upsert.read_latest(spark, path, spark.createDataFrame([], schema).schema,
+                                                       ["k"]).collect())
+    assert got == [(1, "d"), (2, "c"), (3, "e")]
