@@ -43,9 +43,31 @@ def suffix_clashes(left: DataFrame, right: DataFrame, on: Sequence[str], suffix:
 
 
 def join_with_suffix(left: DataFrame, right: DataFrame, on: Sequence[str], suffix: str,
-                     how: str = "left") -> DataFrame:
-    """Equi-join where clashing non-key names get ``suffix`` on the left side only."""
-    return suffix_clashes(left, right, on, suffix).join(right, list(on), how)
+                     how: str = "left", unique_left: bool = False) -> DataFrame:
+    """Equi-join where clashing non-key names get ``suffix`` on the left side only.
+
+    With ``unique_left`` (each key at most once on the left) a left join is computed as
+    ``left_join_unique_left`` so a key with very many right rows does not land in one task.
+    """
+    renamed = suffix_clashes(left, right, on, suffix)
+    if how == "left" and unique_left:
+        return left_join_unique_left(renamed, right, on)
+    return renamed.join(right, list(on), how)
+
+
+def left_join_unique_left(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left outer join for a left side whose keys are unique, safe against hot right keys.
+
+    Adaptive execution can split a skewed partition of an inner join on either side, but
+    not the right side of a left outer join.  So: the inner join, plus the left rows whose
+    key the right side lacks (an anti join against the right's distinct keys, which are
+    combined map-side), padded with nulls.  With unique left keys this is exactly the left
+    outer join.
+    """
+    keys = list(on)
+    matched = left.join(right, keys, "inner")
+    unmatched = left.join(right.select(*[qcol(k) for k in keys]).distinct(), keys, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def group_mean(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

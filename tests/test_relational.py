@@ -69,3 +69,13 @@ def test_lookup_returns_each_row_once(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k bigint, v string")
     ids = spark.createDataFrame([(1,), (1,), (3,), (9,)], "k bigint")
     assert sorted(r["k"] for r in lookup_rows(df, ids, "k").collect()) == [1, 3]
+
+
+def test_left_join_with_unique_left_equals_left_outer_join(spark):
+    from tabforge.operators.relational import left_join_unique_left
+
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "k bigint, x string")
+    right = spark.createDataFrame([(1, 10.0), (1, 11.0), (3, None), (4, 5.0)], "k bigint, y double")
+    want = sorted(tuple(r) for r in left.join(right, "k", "left").collect())
+    got = sorted(tuple(r) for r in left_join_unique_left(left, right, ["k"]).select("k", "x", "y").collect())
+    assert got == want
