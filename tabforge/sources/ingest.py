@@ -70,10 +70,12 @@ def ingest_table(spark: SparkSession, root: str, table: str, run: str) -> tuple[
 
 def ingest_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rows read, accepted and rejected per raw table (accepted and rejected rows are written)."""
+    from tabforge.plans.common import run_concurrently
+
     run = new_run_dir(spark, "ingest_raw_tables")
+    written = run_concurrently(*[lambda t=t: ingest_table(spark, root, t, run) for t in TABLES])
     reports = []
-    for table in TABLES:
-        accepted, rejected = ingest_table(spark, root, table, run)
+    for table, (accepted, rejected) in zip(TABLES, written):
         both = accepted.select(F.lit(True).alias("ok")).unionByName(rejected.select(F.lit(False).alias("ok")))
         reports.append(both.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if("ok").alias("rows_accepted"),
                                 F.count_if(~F.col("ok")).alias("rows_rejected"))

@@ -67,10 +67,12 @@ def run_validation_stream(spark: SparkSession, root: str, table: str, run: str)
 
 def stream_validate_history(spark: SparkSession, root: str) -> DataFrame:
     """Rows read, accepted and quarantined per history table after streaming all of them."""
+    from tabforge.plans.common import run_concurrently
+
     run = new_run_dir(spark, "stream_validate_history")
+    run_concurrently(*[lambda t=t: run_validation_stream(spark, root, t, run) for t in HISTORY_TABLES])
     reports = []
     for table in HISTORY_TABLES:
-        run_validation_stream(spark, root, table, run)
         schema = SCHEMAS[table]
         accepted = upsert.read_all(spark, f"{run}/accepted/{table}", schema).select(F.lit(True).alias("ok"))
         rejected = upsert.read_all(spark, f"{run}/quarantine/{table}",
