@@ -59,3 +59,24 @@ def test_snapshot_then_later_batches_read_as_latest(spark):
     got = sorted(tuple(r) for r in upsert.read_latest(spark, path, spark.createDataFrame([], schema).schema,
                                                        ["k"]).collect())
     assert got == [(1, "d"), (2, "c"), (3, "e")]
+
+
+def test_stream_over_several_files_resumes_and_equals_batch(spark, sf001):
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    # The stored history cut into three files, delivered two now and one later.
+    rows = pq.read_table(os.path.join(sf001, "bureau_balance.parquet"))
+    root = tempfile.mkdtemp(prefix="tabforge-stream-")
+    folder = os.path.join(root, "bureau_balance.parquet")
+    os.makedirs(folder)
+    third = rows.num_rows // 3
+    parts = [rows.slice(0, third), rows.slice(third, third), rows.slice(2 * third)]
+    for i, part in enumerate(parts[:2]):
+        pq.write_table(part, os.path.join(folder, f"part-{i}.parquet"))
+    run = new_run_dir(spark, "test_stream_resume")
+    run_latest_stream(spark, root, "bureau_balance", f"{run}/t", f"{run}/c")
+    pq.write_table(parts[2], os.path.join(folder, "part-2.parquet"))
+    stream = run_latest_stream(spark, root, "bureau_balance", f"{run}/t", f"{run}/c")
+    assert _rows(stream.current(spark)) == _rows(histories.latest_bureau_balance(spark, root))
