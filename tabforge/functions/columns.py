@@ -50,10 +50,6 @@ def split_kinds(df: DataFrame, exclude: Iterable[str] = ()) -> tuple[list[str],
     return strings, numerics
 
 
-def dtype_of(df: DataFrame, name: str) -> T.DataType:
-    return df.schema[name].dataType
-
-
 def long_format(df: DataFrame, ids: list[str], features: list[tuple[str, str]], *,
                 name_col: str = "feature", value_col: str = "value", value_type: str = "double") -> DataFrame:
     """Unpivot wide columns into one row per id and feature.

@@ -51,14 +51,6 @@ def write_rollup_csv(df: DataFrame, path: str, key: str) -> None:
     write_csv(df.select(qcol(key), *[qcol(c) for c in df.columns if c != key]), path)
 
 
-def write_matrix_csv(df: DataFrame, path: str, leading: Sequence[str], vector: str | None = None) -> None:
-    """A feature matrix with its id (and label) first; an array column is spread into ``f0, f1, ...``."""
-    if vector:
-        width = len(df.select(vector).first()[0]) if df.head(1) else 0
-        df = df.select(*[qcol(c) for c in leading], *[F.col(vector)[i].alias(f"f{i}") for i in range(width)])
-    write_csv(df, path)
-
-
 def write_predictions_csv(df: DataFrame, path: str, key: str = "sk_id_curr") -> None:
     """Id, P(class 0) and P(class 1) per row, without a header."""
     write_csv(df.select(qcol(key), "p0", "p1"), path, header=False)

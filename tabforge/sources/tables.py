@@ -135,6 +135,3 @@ def read_table(
         ]
     return df.select(*cols)
 
-
-def read_tables(spark: SparkSession, root: str, names=TABLES, **kwargs) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name, **kwargs) for name in names}
