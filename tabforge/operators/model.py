@@ -89,26 +89,34 @@ def train_in_rounds(train: DataFrame, valid: DataFrame, features: str, label: st
     """Train for ``rounds`` rounds, each warm-started from the kept weights; returns (model, curve rows).
 
     With ``early_stopping`` a round's weights are kept only when they lower the validation
-    loss.  The first round that does not ends training (a deterministic solver restarted
-    from the same weights would only repeat it), and the remaining rounds report the kept
-    model.  Curve rows are ``(round, split, loss, accuracy, auc)``.
+    loss.  A round that does not is retried with half as many iterations, down to one (a
+    backtracking step on the validation loss); when even that fails, training ends, since
+    a deterministic solver restarted from the same weights would only repeat itself, and
+    the remaining rounds report the kept model.  Curve rows are
+    ``(round, split, loss, accuracy, auc)``.
     """
     model, kept, stopped, curve = None, None, False, []
     splits = (("train", train), ("valid", valid))
+
+    def fit_and_measure(iters: int):
+        candidate = train_classifier(train, features, label, width, hidden=hidden, seed=seed, max_iter=iters,
+                                     block_size=block_size, initial_weights=model.weights if model else None,
+                                     solver=solver, step_size=step_size)
+        with ThreadPoolExecutor(max_workers=len(splits)) as pool:
+            results = list(pool.map(
+                lambda sp: evaluate(predict_proba(candidate, sp[1], features, [label]), label), splits))
+        return candidate, dict(zip([name for name, _ in splits], results))
+
     for r in range(1, rounds + 1):
-        if not stopped:
-            candidate = train_classifier(train, features, label, width, hidden=hidden, seed=seed,
-                                         max_iter=iters_per_round, block_size=block_size,
-                                         initial_weights=model.weights if model else None,
-                                         solver=solver, step_size=step_size)
-            with ThreadPoolExecutor(max_workers=len(splits)) as pool:
-                results = list(pool.map(
-                    lambda sp: evaluate(predict_proba(candidate, sp[1], features, [label]), label), splits))
-            metrics = dict(zip([name for name, _ in splits], results))
+        iters = iters_per_round
+        while not stopped:
+            candidate, metrics = fit_and_measure(iters)
             if kept is None or not early_stopping or metrics["valid"]["loss"] < kept["valid"]["loss"]:
                 model, kept = candidate, metrics
-            else:
+                break
+            if iters == 1:
                 stopped = True
+            iters = max(1, iters // 2)
         for split, _ in splits:
             m = kept[split]
             curve.append((r, split, m["loss"], m["accuracy"], m["auc"]))
