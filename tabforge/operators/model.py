@@ -98,21 +98,26 @@ def train_in_rounds(train: DataFrame, valid: DataFrame, features: str, label: st
     model, kept, stopped, curve = None, None, False, []
     splits = (("train", train), ("valid", valid))
 
-    def fit_and_measure(iters: int):
-        candidate = train_classifier(train, features, label, width, hidden=hidden, seed=seed, max_iter=iters,
-                                     block_size=block_size, initial_weights=model.weights if model else None,
-                                     solver=solver, step_size=step_size)
+    def measure(candidate) -> dict:
         with ThreadPoolExecutor(max_workers=len(splits)) as pool:
             results = list(pool.map(
                 lambda sp: evaluate(predict_proba(candidate, sp[1], features, [label]), label), splits))
-        return candidate, dict(zip([name for name, _ in splits], results))
+        return dict(zip([name for name, _ in splits], results))
+
+    def valid_loss(candidate) -> float:
+        scored = predict_proba(candidate, valid, features, [label])
+        return scored.agg(F.avg(probability_cross_entropy(F.col("p1"), F.col(label)))).collect()[0][0]
 
     for r in range(1, rounds + 1):
         iters = iters_per_round
         while not stopped:
-            candidate, metrics = fit_and_measure(iters)
-            if kept is None or not early_stopping or metrics["valid"]["loss"] < kept["valid"]["loss"]:
-                model, kept = candidate, metrics
+            candidate = train_classifier(train, features, label, width, hidden=hidden, seed=seed, max_iter=iters,
+                                         block_size=block_size,
+                                         initial_weights=model.weights if model else None,
+                                         solver=solver, step_size=step_size)
+            # Only the validation loss decides; full metrics are computed for kept weights only.
+            if kept is None or not early_stopping or valid_loss(candidate) < kept["valid"]["loss"]:
+                model, kept = candidate, measure(candidate)
                 break
             if iters == 1:
                 stopped = True
