@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.llm import substrings
+from tabforge.llm import minhash, mixture, substrings, warc
+from tabforge.llm.store import shared_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +17,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that stay once passages of earlier documents are cut, as counts and a digest."""
     cut = substrings.remove_repeated_passages(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of each document."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back."""
+    target = shared_folder(spark, "warc")
+    archives = warc.write_archives(_table(spark, folder, "pages"), target)
+    found = warc.read_archives(spark, archives, target, with_payload=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a weighted mix of sources takes from each document."""
+    return mixture.mix_sources(_table(spark, folder, "documents"))
