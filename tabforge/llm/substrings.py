@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.llm.textscan import rolling, scan, slices, window_starts
+from tabforge.llm.textscan import mix, rolling, scan, slices, window_starts
 
 #: Windows that a task sorts together; 12 bytes each, and as much again while sorting.
 BLOCK_WINDOWS = 2_000_000
@@ -25,6 +25,7 @@ BLOCK_WINDOWS = 2_000_000
 PACK_WINDOWS = 50_000
 
 _PACKS = "range int, known boolean, ids binary, places binary, hashes binary"
+_ANSWERS = "group int, ids binary, hashes binary"
 _REPEATS = "id long, repeats array<long>"
 
 
@@ -99,32 +100,54 @@ def _windows(width: int, ranges: int):
     return run
 
 
-def _by_document(ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(ids, kind="stable")
-    ids, hashes = ids[order], hashes[order]
-    new = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(new, len(ids)), pa.int32()), pa.array(hashes.view(np.int64)))
-    return pa.RecordBatch.from_arrays([pa.array(ids[new], pa.int64()), lists], ["id", "repeats"])
+def _answers(ids: np.ndarray, hashes: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Repeats packed by groups of documents, so that a document isn't answered window by window."""
+    group = (mix(ids.view(np.uint64)) % np.uint64(groups)).astype(np.int32)
+    order = np.lexsort((ids, group))
+    ids, hashes, group = ids[order], hashes[order], group[order]
+    cuts = np.flatnonzero(np.append(True, group[1:] != group[:-1])[: len(group)])
+    ends = [*cuts[1:].tolist(), len(ids)]
+    packs = [[x[a:b].tobytes() for a, b in zip(cuts, ends)] for x in (ids, hashes)]
+    return pa.RecordBatch.from_arrays([pa.array(group[cuts]), *(pa.array(x, pa.binary()) for x in packs)], ["group", "ids", "hashes"])
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeats(groups: int):
     """Windows of one hash range that also start in a document with a smaller id."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for batch in batches:
+            for row in batch.select(["known", "ids", "places", "hashes"]).to_pylist():
+                found = _unpack(row["ids"], row["places"], row["hashes"])
+                if row["known"]:
+                    yield _answers(*found, groups)
+                else:
+                    ids.append(found[0])
+                    hashes.append(found[1])
+        ids, hashes = np.concatenate(ids), np.concatenate(hashes)
+        if len(ids):
+            order = np.argsort(hashes)
+            ids, hashes = ids[order], hashes[order]
+            new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+            later = ids != np.repeat(np.minimum.reduceat(ids, new), np.diff(new, append=len(ids)))
+            yield _answers(ids[later], hashes[later], groups)
+
+    return run
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document that has repeats."""
     ids, hashes = [], []
     for batch in batches:
-        for row in batch.select(["known", "ids", "places", "hashes"]).to_pylist():
-            found = _unpack(row["ids"], row["places"], row["hashes"])
-            if row["known"]:
-                yield _by_document(*found)
-            else:
-                ids.append(found[0])
-                hashes.append(found[1])
-    if len(ids) > 1:
-        ids, hashes = np.concatenate(ids), np.concatenate(hashes)
-        order = np.argsort(hashes)
-        ids, hashes = ids[order], hashes[order]
-        new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-        later = ids != np.repeat(np.minimum.reduceat(ids, new), np.diff(new, append=len(ids)))
-        yield _by_document(ids[later], hashes[later])
+        for row in batch.select(["ids", "hashes"]).to_pylist():
+            ids.append(np.frombuffer(row["ids"], np.int64))
+            hashes.append(np.frombuffer(row["hashes"], np.int64))
+    ids, hashes = np.concatenate(ids), np.concatenate(hashes)
+    order = np.argsort(ids, kind="stable")
+    ids, hashes = ids[order], hashes[order]
+    new = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(new, len(ids)), pa.int32()), pa.array(hashes))
+    yield pa.RecordBatch.from_arrays([pa.array(ids[new]), lists], ["id", "repeats"])
 
 
 def _kept(width: int):
@@ -143,7 +166,7 @@ def _kept(width: int):
                 totals.append(len(own))
                 if i in place:
                     at, end = words.first[place[i]], words.first[place[i] + 1]
-                    named = np.concatenate([x.values.to_numpy() for x in repeats[i]]).view(np.uint64)
+                    named = repeats[i].values.to_numpy().view(np.uint64)
                     hit = np.flatnonzero(np.isin(windows[at : end - width + 1], named))
                     cover = np.zeros(len(own) + 1, np.int64)
                     np.add.at(cover, hit, 1)
@@ -171,7 +194,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     packs = texts.where("id is not null and text is not null").mapInArrow(_windows(width, ranges), _PACKS)
-    repeats = packs.groupBy("range").applyInArrow(_repeats, _REPEATS)
-    named = repeats.groupBy("id").agg(F.collect_list("repeats").alias("repeats"))
+    repeats = packs.groupBy("range").applyInArrow(_repeats(ranges), _ANSWERS)
+    named = repeats.groupBy("group").applyInArrow(_by_document, _REPEATS)
     out = texts.join(named, "id", "left").mapInArrow(_kept(width), "id long, n_words long, n_removed long, kept_text string")
     return out.withColumnRenamed("id", id_column)
