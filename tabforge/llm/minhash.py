@@ -14,15 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.graph import connected_components
 from tabforge.llm.store import written
 from tabforge.llm.textscan import mix, rolling, scan, slices, window_starts
 
-#: With 16 bands of 4 samples, two documents of similarity 0.8 fail to meet once in 5,000 times.
-BANDS, ROWS = 16, 4
+#: With 24 bands of 6 samples, two documents of similarity 0.8 fail to meet once in 1,400 times.
+BANDS, ROWS = 24, 6
 #: Document frequencies are counted in this many cells, chosen by the shingle's hash.
 CELLS = 1 << 18
 #: The tasks' counts are added up in so many groups, and those on the driver.
@@ -159,8 +159,13 @@ def _signatures(width: int, rarity):
     return run
 
 
-def _vectors(width: int):
-    """Each text's shingles, shortened to 32 bits and sorted, and their counts."""
+def _weights(shingles: np.ndarray, counts: np.ndarray, rarity) -> np.ndarray:
+    """TF-IDF weights of shingles shortened to 32 bits."""
+    return (1 + np.log(counts.astype(np.float32))) * rarity.value[shingles >> np.uint32(14)]
+
+
+def _vectors(width: int, rarity):
+    """Each text's shingles, shortened to 32 bits and sorted, their counts, and the sum of their weights."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -168,7 +173,8 @@ def _vectors(width: int):
             first = np.searchsorted(docs, np.arange(batch.num_rows + 1))
             short, counts = (shingles >> np.uint64(16)).astype(np.uint32), np.minimum(counts, 65535).astype(np.uint16)
             blobs = [pa.array([x[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary()) for x in (short, counts)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *blobs], ["id", "shingles", "counts"])
+            sums = np.append(0, np.cumsum(_weights(short, counts, rarity), dtype=np.float64))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *blobs, pa.array(np.diff(sums[first]))], ["id", "shingles", "counts", "weight"])
 
     return run
 
@@ -188,8 +194,7 @@ def _distances(rarity):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def vector(shingles: pa.Scalar, counts: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
             own = np.frombuffer(shingles.as_buffer(), np.uint32)
-            often = np.frombuffer(counts.as_buffer(), np.uint16)
-            return own, (1 + np.log(often.astype(np.float32))) * rarity.value[own >> np.uint32(14)]
+            return own, _weights(own, np.frombuffer(counts.as_buffer(), np.uint16), rarity)
 
         for batch in batches:
             columns = [batch.column(c) for c in ("shingles", "counts", "shingles_b", "counts_b")]
@@ -199,36 +204,88 @@ def _distances(rarity):
     return run
 
 
-def _links(spark: SparkSession, members: DataFrame, vectors: DataFrame, rarity, apart: float) -> list[DataFrame]:
-    """Links between members of a bucket, enough to connect all that are linked.
+def _weighted_shingles(rarity):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for id_, shingles, counts in zip(*(batch.column(c) for c in ("id", "shingles", "counts"))):
+                own = np.frombuffer(shingles.as_buffer(), np.uint32)
+                weights = _weights(own, np.frombuffer(counts.as_buffer(), np.uint16), rarity).astype(np.float64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), id_.as_py())), pa.array(own.astype(np.int64)), pa.array(weights)], ["id", "shingle", "weight"])
+
+    return run
 
-    A bucket's members are compared with a few pivots, never all with all.
-    One minus the weighted Jaccard similarity is a metric, so a member linked
-    to a pivot can go once nobody outside the pivot's own links is near enough
-    to be linked to it.  What is left goes on with more pivots.  Small buckets
-    end in one step, and so does a large group of near copies.
+
+def _shareable(members: DataFrame, vectors: DataFrame, rarity) -> DataFrame:
+    """``(id, weight, common)``: a document's weight, and how much of it another one of a large bucket also has.
+
+    What a document has alone limits its similarity to every other one, which
+    spares most comparisons among copies that were each edited in their own way.
+    """
+    large = members.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_BUCKET)
+    ids = members.join(large, "bucket").select("id").distinct()
+    rows = vectors.join(ids, "id", "left_semi").select("id", "shingles", "counts")
+    rows = rows.mapInArrow(_weighted_shingles(rarity), "id long, shingle long, weight double")
+    alone = rows.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.min("weight").alias("own")).where("id = last")
+    alone = alone.groupBy("id").agg(F.sum("own").alias("own"))
+    return vectors.select("id", "weight").join(alone, "id", "left").select("id", "weight", (F.col("weight") - F.coalesce("own", F.lit(0.0))).alias("common"))
+
+
+def _links(members: DataFrame, vectors: DataFrame, rarity, apart: float) -> DataFrame | None:
+    """The class of each document that has links, from the members of each bucket.
+
+    A bucket's members are compared with a few pivots, never all with all, and
+    not at all once they are in one class or have too little in common.  One
+    minus the weighted Jaccard similarity is a metric, so a member of a pivot's
+    class can go when nobody outside the class is near enough to the pivot to
+    be linked to it.  Buckets with members left go on with more pivots.  Small
+    ones end in one step, and a large group of near copies in a few.
     """
-    found, pivots = [], 1
+    links, classes, pivots = None, None, 1
+    held = written(_shareable(members, vectors, rarity), "weights")
+    members = members.join(held, "id")
+    own = ["id", "weight", "common"]
+
+    def least_apart(common: Column, one: Column, other: Column) -> Column:
+        return 1 - common / F.greatest(one + other - common, F.lit(1e-30)) - 1e-6
+
     while True:
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-        members = written(members.join(sizes, "bucket"), "buckets")
+        if classes is None:
+            members = members.withColumn("class", F.col("id"))
+        else:
+            members = members.join(classes, F.col("id") == F.col("node"), "left").select("bucket", *own, F.coalesce("component", "id").alias("class"))
+        lightest = members.groupBy("bucket").agg(F.min("weight").alias("lightest"))
+        best = least_apart(F.col("common"), F.col("weight"), F.greatest("lightest", "common"))
+        members = members.join(lightest, "bucket").where(best <= apart).drop("lightest")
+        members = written(members, "able")
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+        members = written(members.join(sizes.where("low <> high").select("bucket", "n"), "bucket"), "buckets")
         if members.isEmpty():
-            return found
+            return classes
         slot = F.when(F.col("n") <= SMALL_BUCKET, F.col("id")).otherwise(F.pmod(F.xxhash64("id"), F.lit(pivots)))
-        chosen = members.groupBy("bucket", slot.alias("slot")).agg(F.min("id").alias("pivot")).drop("slot")
-        met = members.join(chosen, "bucket").where("id <> pivot").select("bucket", "id", "pivot")
-        met = met.withColumns({"a": F.least("id", "pivot"), "b": F.greatest("id", "pivot")})
+        alone = F.col("weight") - F.col("common")  # the least edited copy is the best pivot
+        chosen = members.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct(alone, "id", "class", "weight", "common")).alias("p"))
+        chosen = chosen.select("bucket", *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in (*own, "class"))).withColumnRenamed("pivot_id", "pivot")
+        met = members.join(chosen, "bucket").where("class <> pivot_class")
+        bound = least_apart(F.least("common", "pivot_common"), F.col("weight"), F.col("pivot_weight"))
+        met = met.select("bucket", *own, "pivot", bound.alias("bound"), F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        met = written(met, "met")
         other = vectors.select(F.col("id").alias("b"), F.col("shingles").alias("shingles_b"), F.col("counts").alias("counts_b"))
-        pairs = met.select("a", "b").distinct().join(vectors.withColumnRenamed("id", "a"), "a").join(other, "b")
+        pairs = met.where(F.col("bound") <= apart).select("a", "b").distinct()
+        pairs = pairs.join(vectors.withColumnRenamed("id", "a"), "a").join(other, "b")
         distances = written(pairs.mapInArrow(_distances(rarity), "a long, b long, apart double"), "distances")
-        found.append(distances.where(F.col("apart") <= apart).select("a", "b"))
-        compared = written(met.join(distances, ["a", "b"]), "compared")
-        beyond = compared.where(F.col("apart") > apart).groupBy("bucket", "pivot").agg(F.min("apart").alias("beyond"))
-        settled = compared.where(F.col("apart") <= apart).join(beyond, ["bucket", "pivot"], "left")
+        new = distances.where(F.col("apart") <= apart).select("a", "b")
+        links = new if links is None else links.union(new)
+        classes = written(connected_components(links), "classes")
+        of_pivot = classes.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_class"))
+        compared = met.join(distances, ["a", "b"], "left").join(classes, F.col("id") == F.col("node"), "left").join(of_pivot, "pivot", "left")
+        same = F.coalesce("component", "id") == F.coalesce("pivot_class", "pivot")
+        compared = written(compared.select("bucket", "id", "pivot", F.coalesce("apart", "bound").alias("apart"), same.alias("same")), "compared")
+        beyond = compared.where("not same").groupBy("bucket", "pivot").agg(F.min("apart").alias("beyond"))
+        settled = compared.where("same").join(beyond, ["bucket", "pivot"], "left")
         settled = settled.where(F.col("beyond").isNull() | (F.col("apart") + apart + 1e-6 < F.col("beyond"))).select("bucket", "id")
         gone = settled.union(chosen.select("bucket", "pivot")).distinct()
-        members = members.select("bucket", "id").join(gone, ["bucket", "id"], "left_anti")
-        pivots *= 32
+        members = members.select("bucket", *own).join(gone, ["bucket", "id"], "left_anti")
+        pivots *= 4
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -249,16 +306,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     first = signed.groupBy("digest").agg(F.min("id").alias("copy_of"))
     copies = written(signed.select("id", "digest").join(first, "digest").groupBy("id").agg(F.min("copy_of").alias("copy_of")), "copies")
     alone = signed.join(copies.where("id = copy_of").select("id"), "id", "left_semi")
-    members = alone.select("id", F.explode("bands").alias("bucket")).distinct()
-    often = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    members = alone.select("id", F.explode("bands").alias("bucket"))
+    often = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("bucket")
     members = written(members.join(often, "bucket"), "members")
     wanted = held.join(members.select("id").distinct(), "id", "left_semi")
-    vectors = written(wanted.mapInArrow(_vectors(width), "id long, shingles binary, counts binary").dropDuplicates(["id"]), "vectors")
-    links = copies.where("id <> copy_of").select(F.col("id").alias("a"), F.col("copy_of").alias("b")).limit(0)
-    for step in _links(spark, members, vectors, rarity, 1 - similarity):
-        links = links.union(step)
-    classes = connected_components(links)
-    found = copies.join(classes, F.col("copy_of") == F.col("node"), "left")
+    vectors = written(wanted.mapInArrow(_vectors(width, rarity), "id long, shingles binary, counts binary, weight double").dropDuplicates(["id"]), "vectors")
+    classes = _links(members, vectors, rarity, 1 - similarity)
+    if classes is None:
+        found = copies.withColumn("component", F.col("copy_of"))
+    else:
+        found = copies.join(classes, F.col("copy_of") == F.col("node"), "left")
     found = found.select("id", F.coalesce("component", "copy_of").alias("class_id"), "copy_of")
     out = texts.select("id").join(found, "id", "left")
     out = out.select(F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("copy_of", "id").alias("copy_of"))
