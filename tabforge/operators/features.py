@@ -62,8 +62,9 @@ def pca_project(df: DataFrame, columns: Sequence[str], k: int, keep: Sequence[st
     decreasing variance, without whitening; each axis' sign is arbitrary.
     """
     k = min(k, len(columns))
-    vec = VectorAssembler(inputCols=list(columns), outputCol="_x", handleInvalid="error").transform(
-        df.select(*[qcol(c) for c in keep], *[qcol(c).cast("double").alias(c) for c in columns]))
+    inputs = [f"_f{i}" for i in range(len(columns))]  # any character may occur in a feature's own name
+    vec = VectorAssembler(inputCols=inputs, outputCol="_x", handleInvalid="error").transform(
+        df.select(*[qcol(c) for c in keep], *[qcol(c).cast("double").alias(i) for i, c in zip(inputs, columns)]))
     centred = StandardScaler(inputCol="_x", outputCol="_xc", withMean=True, withStd=False).fit(vec).transform(vec)
     model = PCA(k=k, inputCol="_xc", outputCol="_pc").fit(centred)
     projected = model.transform(centred)

@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.functions.scores import probability_cross_entropy
+from tabforge.functions.scores import cross_entropy2, predicted_class
 from tabforge.operators.metrics import roc_auc
 
 DEFAULT_HIDDEN = (300, 300)
@@ -61,13 +61,21 @@ def predict_proba(model: MultilayerPerceptronClassificationModel, df: DataFrame,
     return scored.select(*keep, probs[0].alias("p0"), probs[1].alias("p1"))
 
 
+def predict_logits(model: MultilayerPerceptronClassificationModel, df: DataFrame, features: str,
+                   keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus the logits ``z0`` and ``z1``, which stay apart where probabilities saturate."""
+    scored = model.transform(to_training_rows(df, features, None))
+    logits = vector_to_array("rawPrediction")
+    return scored.select(*keep, logits[0].alias("z0"), logits[1].alias("z1"))
+
+
 def evaluate(scored: DataFrame, label: str) -> dict[str, float]:
-    """Loss, accuracy (argmax with ties to class 0) and exact AUC of ``p1`` over ``scored``.
+    """Loss, accuracy (argmax with ties to class 0) and exact AUC from the logits in ``scored``.
 
     The scored rows are persisted for the few aggregate jobs and released afterwards, so
     the network runs once per row.
     """
-    scored = scored.select(F.col(label).cast("int").alias(label), "p0", "p1").persist()
+    scored = scored.select(F.col(label).cast("int").alias(label), "z0", "z1", (F.col("z1") - F.col("z0")).alias("margin")).persist()
     try:
         return _evaluate(scored, label)
     finally:
@@ -75,54 +83,28 @@ def evaluate(scored: DataFrame, label: str) -> dict[str, float]:
 
 
 def _evaluate(scored: DataFrame, label: str) -> dict[str, float]:
-    row = scored.agg(F.avg(probability_cross_entropy(F.col("p1"), F.col(label))).alias("loss"),
-                     F.avg(((F.col("p1") > F.col("p0")).cast("int") == F.col(label)).cast("double")).alias("accuracy")
-                     ).collect()[0]
-    auc = roc_auc(scored, "p1", label).collect()[0]["auc"]
+    z0, z1, target = F.col("z0"), F.col("z1"), F.col(label)
+    row = scored.agg(F.avg(cross_entropy2(z0, z1, target)).alias("loss"),
+                     F.avg((predicted_class(z0, z1) == target).cast("double")).alias("accuracy")).collect()[0]
+    auc = roc_auc(scored, "margin", label).collect()[0]["auc"]
     return {"loss": row["loss"], "accuracy": row["accuracy"], "auc": auc}
 
 
 def train_in_rounds(train: DataFrame, valid: DataFrame, features: str, label: str, width: int, *,
                     rounds: int, iters_per_round: int, hidden: Sequence[int] = DEFAULT_HIDDEN, seed: int = 1,
-                    block_size: int = 128, solver: str = "l-bfgs", step_size: float = 0.03,
-                    early_stopping: bool = True):
-    """Train for ``rounds`` rounds, each warm-started from the kept weights; returns (model, curve rows).
-
-    With ``early_stopping`` a round's weights are kept only when they lower the validation
-    loss.  A round that does not is retried with half as many iterations, down to one (a
-    backtracking step on the validation loss); when even that fails, training ends, since
-    a deterministic solver restarted from the same weights would only repeat itself, and
-    the remaining rounds report the kept model.  Curve rows are
-    ``(round, split, loss, accuracy, auc)``.
+                    block_size: int = 128, solver: str = "l-bfgs", step_size: float = 0.03):
+    """Train for ``rounds`` rounds, each continuing from the last one's weights; returns (model, curve rows).
+
+    Every round runs ``iters_per_round`` solver iterations and is measured on both splits.
+    Curve rows are ``(round, split, loss, accuracy, auc)``.
     """
-    model, kept, stopped, curve = None, None, False, []
+    model, curve = None, []
     splits = (("train", train), ("valid", valid))
-
-    def measure(candidate) -> dict:
-        with ThreadPoolExecutor(max_workers=len(splits)) as pool:
-            results = list(pool.map(
-                lambda sp: evaluate(predict_proba(candidate, sp[1], features, [label]), label), splits))
-        return dict(zip([name for name, _ in splits], results))
-
-    def valid_loss(candidate) -> float:
-        scored = predict_proba(candidate, valid, features, [label])
-        return scored.agg(F.avg(probability_cross_entropy(F.col("p1"), F.col(label)))).collect()[0][0]
-
     for r in range(1, rounds + 1):
-        iters = iters_per_round
-        while not stopped:
-            candidate = train_classifier(train, features, label, width, hidden=hidden, seed=seed, max_iter=iters,
-                                         block_size=block_size,
-                                         initial_weights=model.weights if model else None,
-                                         solver=solver, step_size=step_size)
-            # Only the validation loss decides; full metrics are computed for kept weights only.
-            if kept is None or not early_stopping or valid_loss(candidate) < kept["valid"]["loss"]:
-                model, kept = candidate, measure(candidate)
-                break
-            if iters == 1:
-                stopped = True
-            iters = max(1, iters // 2)
-        for split, _ in splits:
-            m = kept[split]
-            curve.append((r, split, m["loss"], m["accuracy"], m["auc"]))
+        model = train_classifier(train, features, label, width, hidden=hidden, seed=seed, max_iter=iters_per_round,
+                                 block_size=block_size, initial_weights=model.weights if model else None,
+                                 solver=solver, step_size=step_size)
+        with ThreadPoolExecutor(max_workers=len(splits)) as pool:
+            measured = list(pool.map(lambda sp: evaluate(predict_logits(model, sp[1], features, [label]), label), splits))
+        curve += [(r, split, m["loss"], m["accuracy"], m["auc"]) for (split, _), m in zip(splits, measured)]
     return model, curve

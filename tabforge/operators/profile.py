@@ -175,33 +175,16 @@ def sentinel_frame(df: DataFrame, table: str, sentinels: tuple[str, ...] = SENTI
         (F.col("sentinel_cells") > 0).alias("has_sentinel"), "has_null")
 
 
-def approx_distinct_frame(df: DataFrame, table: str, limit: int = 1000, rsd: float = 0.01,
-                          exact_below: int = 2000) -> DataFrame:
+def approx_distinct_frame(df: DataFrame, table: str, limit: int = 1000, log_buckets: int = 14) -> DataFrame:
     """Distinct non-null values per string column; ``too_many`` flags id-like columns.
 
-    A HyperLogLog++ sketch per column (merged map-side, values never shuffled) gives the
-    estimate.  Columns whose estimate is small are then counted exactly with a two-stage
-    distinct, which shuffles at most ``exact_below`` values per column; so small counts
-    are exact and large ones never move their values.
+    One HyperLogLog sketch per column, merged map-side, so values are never shuffled.
+    Sketches of this size keep small sets as they are and count them exactly.
     """
     strings, _ = split_kinds(df)
-    if not strings:
-        return df.sparkSession.createDataFrame(
-            [], "table_name string, column_name string, approx_distinct double, too_many boolean")
-    cells = string_cells(df, strings).where(F.col("value").isNotNull())
-    sketch = {r["column"]: r["n"] for r in cells.groupBy("column").agg(
-        F.approx_count_distinct("value", rsd).alias("n")).collect()}
-    small = [c for c in strings if sketch.get(c, 0) <= exact_below]
-    exact = {}
-    if small:
-        exact = {r["column"]: r["n"] for r in cells.where(F.col("column").isin(*small))
-                 .select("column", "value").distinct().groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = []
-    for c in strings:
-        n = float(exact.get(c, 0) if c in small else sketch[c])
-        rows.append((table, c, n, n > limit))
-    return df.sparkSession.createDataFrame(
-        rows, "table_name string, column_name string, approx_distinct double, too_many boolean")
+    estimates = [(c, F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(qcol(c), log_buckets)), F.lit(0)).cast("double"))
+                 for c in strings]
+    return _stack(df, table, estimates, "approx_distinct").withColumn("too_many", F.col("approx_distinct") > limit)
 
 
 def types_frame(df: DataFrame, table: str) -> DataFrame:

@@ -115,10 +115,13 @@ def check_rate(rate: float) -> None:
 
 
 def split_by_rate(df: DataFrame, ids: Sequence[str], seed: int, rate: float,
-                  split_col: str = "split") -> DataFrame:
-    """Exactly ``int(n * rate)`` rows labelled train (the first positions), the rest valid."""
+                  split_col: str = "split", purpose: str = "split") -> DataFrame:
+    """Exactly ``int(n * rate)`` rows labelled train (the first positions), the rest valid.
+
+    ``purpose`` names the random order; "shuffle" is the one that shuffled rows are in.
+    """
     check_rate(rate)
-    positioned, n = shuffle_positions_counted(df, ids, seed, purpose="split")
+    positioned, n = shuffle_positions_counted(df, ids, seed, purpose=purpose)
     cut = int(n * rate)
     return positioned.withColumn(split_col, F.when(F.col("pos") < cut, "train").otherwise("valid")).drop("pos")
 

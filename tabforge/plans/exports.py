@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabforge.functions.columns import qcol
 from tabforge.plans.matrix import ID, IS_TRAIN, LABEL, build_feature_matrix
 from tabforge.plans.rollups import bureau_rollup
 from tabforge.runtime import new_run_dir
@@ -31,14 +32,14 @@ def csv_sink_rollup(spark: SparkSession, root: str) -> DataFrame:
     rollup = bureau_rollup(spark, root)
     path = new_run_dir(spark, "csv_sink_rollup")
     write_rollup_csv(rollup.table, path, rollup.key)
-    return read_csv(spark, path, rollup.table.select(rollup.key, *[c for _, c in rollup.features]).schema)
+    return read_csv(spark, path, rollup.table.select(rollup.key, *[qcol(c) for _, c in rollup.features]).schema)
 
 
 def csv_sink_matrix(spark: SparkSession, root: str) -> DataFrame:
     """The labelled and unlabelled matrices written as headed CSV (id, label, features), read back."""
     m = build_feature_matrix(spark, root)
     run = new_run_dir(spark, "csv_sink_matrix")
-    cols = [c for _, c in m.features]
+    cols = [qcol(c) for _, c in m.features]
     write_csv(m.table.where(F.col(IS_TRAIN)).select(ID, LABEL, *cols), f"{run}/train")
     write_csv(m.table.where(~F.col(IS_TRAIN)).select(ID, *cols), f"{run}/test")
     train_schema = m.table.select(ID, LABEL, *cols).schema

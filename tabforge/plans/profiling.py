@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import split_kinds
 from tabforge.operators import profile
 from tabforge.plans import reference_sql as rs
-from tabforge.sources.tables import LABEL, SCHEMAS, TABLES, read_table
+from tabforge.sources.tables import LABEL, SCHEMAS, TABLES, read_table, table_path
 
 APPLICANT_TABLES = ("application_train", "application_test")
 APPLICANT_THRESHOLD = 0.2
@@ -41,12 +41,12 @@ def _per_table(spark: SparkSession, root: str, build) -> DataFrame:
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
     """Rows (repeats included) and stored columns of each raw table."""
-    return _per_table(spark, root, profile.shape_frame)
+    return _stack([profile.shape_frame(spark.read.parquet(table_path(root, t)), t) for t in TABLES])
 
 
 def select_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Each column's stored type and whether it is categorical (string) or numeric."""
-    return _per_table(spark, root, profile.types_frame)
+    return _stack([profile.types_frame(spark.read.parquet(table_path(root, t)), t) for t in TABLES])
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:

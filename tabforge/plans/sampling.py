@@ -31,7 +31,7 @@ def slice_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def train_valid_split(spark: SparkSession, root: str, rate: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly int(n * rate) labelled applicants for training, the rest for validation."""
-    return sampling.split_by_rate(_labelled(spark, root), ["sk_id_curr"], seed, rate).select("sk_id_curr", "split")
+    return sampling.split_by_rate(_labelled(spark, root), ["sk_id_curr"], seed, rate, purpose="shuffle").select("sk_id_curr", "split")
 
 
 def sample_exact(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:

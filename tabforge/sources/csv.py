@@ -18,17 +18,20 @@ from pyspark.sql import types as T
 from tabforge.functions.columns import qcol
 
 # Text that means "missing" in delivered CSV files.
-NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
+NA_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+             "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+# Standard quoting: a quote inside a field is doubled, and fields may hold line breaks.
+QUOTING = {"quote": '"', "escape": '"'}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              na_tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
     """Read a headed CSV; with ``schema`` every column is cast to its declared type."""
     if schema is None:
-        return spark.read.csv(path, header=True, inferSchema=True, nullValue="NA")
+        return spark.read.csv(path, header=True, inferSchema=True, nullValue="NA", multiLine=True, **QUOTING)
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = spark.read.csv(path, header=True, schema=text, enforceSchema=False,
-                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, multiLine=True, **QUOTING)
     cols = []
     for f in schema.fields:
         c = F.when(qcol(f.name).isin(*na_tokens), F.lit(None)).otherwise(qcol(f.name))
@@ -43,7 +46,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
 
     Leading and trailing spaces are kept: category values differ by them.
     """
-    df.write.csv(path, header=header, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    df.write.csv(path, header=header, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **QUOTING)
 
 
 def write_rollup_csv(df: DataFrame, path: str, key: str) -> None:
