@@ -97,7 +97,8 @@ def _labels(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np
 def _compared(size: int, least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at_row in range(batch.num_rows):  # one at a time: a row holds whole blocks
+                row = batch.slice(at_row, 1).to_pylist()[0]
                 ids, copies = (np.frombuffer(row[c], np.int64) for c in ("ids", "copies"))
                 home_ids, home_copies = (np.frombuffer(row[c], np.int64) for c in ("home_ids", "home_copies"))
                 rows, home = (np.frombuffer(row[c]).reshape(-1, size) for c in ("rows", "home_rows"))

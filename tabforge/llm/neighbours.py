@@ -92,7 +92,8 @@ class PartIndex:
 def _search(size: int, coder: Coder, nearest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at_row in range(batch.num_rows):  # one at a time: a row holds whole blocks
+                row = batch.slice(at_row, 1).to_pylist()[0]
                 ids, queries = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
                 rows, asked = (np.frombuffer(row[c]).reshape(-1, size) for c in ("rows", "query_rows"))
                 index, out = PartIndex(coder.codes(rows)), []

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from tabforge.llm import language, licences, minhash, mixture, personal, substrings
+from tabforge.llm import language, licences, minhash, mixture, personal, queries, substrings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -129,3 +129,16 @@ def test_languages_on_held_out_documents(spark, data_root):
 @pytest.mark.parametrize("job", [substrings.remove_repeated_passages, minhash.near_duplicates, mixture.mix_sources, licences.scan_licences, personal.find_personal_data])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_personal_data_report(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    found = queries.personal_data(spark, folder).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        plain = personal.find_plain(texts[r.doc_id])
+        counts = Counter(s.kind for s in plain)
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(counts[k] for k in personal.KINDS)
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{s.kind}:{s.start}:{s.end}" for s in plain).encode()).hexdigest()
+    assert sum(r.n_ip for r in found) > 0
