@@ -218,16 +218,18 @@ def _weighted_shingles(rarity):
 def _shareable(members: DataFrame, vectors: DataFrame, rarity) -> DataFrame:
     """``(id, weight, common)``: a document's weight, and how much of it another one of a large bucket also has.
 
-    What a document has alone limits its similarity to every other one, which
-    spares most comparisons among copies that were each edited in their own way.
+    What a document has alone limits its similarity to the others counted here,
+    which spares most comparisons among copies that were each edited in their
+    own way.  It says nothing of documents outside all large buckets: their own
+    ``common`` is null, and they may share what another seems to have alone.
     """
     large = members.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_BUCKET)
     ids = members.join(large, "bucket").select("id").distinct()
     rows = vectors.join(ids, "id", "left_semi").select("id", "shingles", "counts")
     rows = rows.mapInArrow(_weighted_shingles(rarity), "id long, shingle long, weight double")
     alone = rows.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.min("weight").alias("own")).where("id = last")
-    alone = alone.groupBy("id").agg(F.sum("own").alias("own"))
-    return vectors.select("id", "weight").join(alone, "id", "left").select("id", "weight", (F.col("weight") - F.coalesce("own", F.lit(0.0))).alias("common"))
+    alone = ids.join(alone.groupBy("id").agg(F.sum("own").alias("own")), "id", "left").select("id", F.coalesce("own", F.lit(0.0)).alias("own"))
+    return vectors.select("id", "weight").join(alone, "id", "left").select("id", "weight", (F.col("weight") - F.col("own")).alias("common"))
 
 
 def _links(members: DataFrame, vectors: DataFrame, rarity, apart: float) -> DataFrame | None:
@@ -253,9 +255,10 @@ def _links(members: DataFrame, vectors: DataFrame, rarity, apart: float) -> Data
             members = members.withColumn("class", F.col("id"))
         else:
             members = members.join(classes, F.col("id") == F.col("node"), "left").select("bucket", *own, F.coalesce("component", "id").alias("class"))
-        lightest = members.groupBy("bucket").agg(F.min("weight").alias("lightest"))
+        lightest = members.groupBy("bucket").agg(F.min("weight").alias("lightest"), F.count_if(F.col("common").isNull()).alias("uncounted"))
+        common = F.when(F.col("uncounted") == 0, F.col("common")).otherwise(F.col("weight"))
         best = least_apart(F.col("common"), F.col("weight"), F.greatest("lightest", "common"))
-        members = members.join(lightest, "bucket").where(best <= apart).drop("lightest")
+        members = members.join(lightest, "bucket").withColumn("common", common).where(best <= apart).drop("lightest", "uncounted")
         members = written(members, "able")
         sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
         members = written(members.join(sizes.where("low <> high").select("bucket", "n"), "bucket"), "buckets")

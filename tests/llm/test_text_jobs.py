@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tabforge.llm import language, licences, minhash, mixture, personal, queries, substrings
@@ -66,6 +68,28 @@ def test_near_duplicate_classes(docs, rows):
     assert found == classes
 
 
+def linked_classes(spark, sets, buckets):
+    """Classes found from shingles of equal weight in given buckets, and those that all pairs of a bucket give."""
+    rarity = spark.sparkContext.broadcast(np.ones(minhash.CELLS, np.float32))
+    rows = [(i, np.array(sorted(s), np.uint32).tobytes(), np.ones(len(s), np.uint16).tobytes(), float(len(s))) for i, s in sets.items()]
+    vectors = spark.createDataFrame(rows, "id long, shingles binary, counts binary, weight double")
+    members = spark.createDataFrame([(i, k) for k, bucket in enumerate(buckets) for i in bucket], "id long, bucket long")
+    found = minhash._links(members, vectors, rarity, 0.2)
+    expected = {i: i for i in sets}
+    for a, b in {pair for bucket in buckets for pair in combinations(sorted(bucket), 2)}:
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            low, high = sorted((expected[a], expected[b]))
+            expected = {i: low if c == high else c for i, c in expected.items()}
+    return {i: i for i in sets} | {r.node: r.component for r in (found.collect() if found else [])}, expected
+
+
+def test_near_copy_outside_the_bucket_of_a_shared_passage(spark):
+    sets = {i: {*range(45), *range(100 * i, 100 * i + 55)} for i in range(1, 13)}
+    sets[13] = sets[5] - {500, 501} | {9000}
+    found, expected = linked_classes(spark, sets, [range(1, 13), [5, 13]])
+    assert found == expected and found[13] == 5
+
+
 def test_mix_takes_each_target_exactly(docs, rows):
     found = mixture.mix_sources(docs).collect()
     again = mixture.mix_sources(docs.repartition(2)).collect()
