@@ -238,8 +238,8 @@ def _links(members: DataFrame, vectors: DataFrame, rarity, apart: float) -> Data
     A bucket's members are compared with a few pivots, never all with all, and
     not at all once they are in one class or have too little in common.  One
     minus the weighted Jaccard similarity is a metric, so a member of a pivot's
-    class can go when nobody outside the class is near enough to the pivot to
-    be linked to it.  Buckets with members left go on with more pivots.  Small
+    class whose distance to it was computed can go when nobody outside the
+    class is near enough to the pivot to be linked to it.  Buckets with members left go on with more pivots.  Small
     ones end in one step, and a large group of near copies in a few.
     """
     links, classes, pivots = None, None, 1
@@ -282,8 +282,8 @@ def _links(members: DataFrame, vectors: DataFrame, rarity, apart: float) -> Data
         of_pivot = classes.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_class"))
         compared = met.join(distances, ["a", "b"], "left").join(classes, F.col("id") == F.col("node"), "left").join(of_pivot, "pivot", "left")
         same = F.coalesce("component", "id") == F.coalesce("pivot_class", "pivot")
-        compared = written(compared.select("bucket", "id", "pivot", F.coalesce("apart", "bound").alias("apart"), same.alias("same")), "compared")
-        beyond = compared.where("not same").groupBy("bucket", "pivot").agg(F.min("apart").alias("beyond"))
+        compared = written(compared.select("bucket", "id", "pivot", "apart", "bound", same.alias("same")), "compared")
+        beyond = compared.where("not same").groupBy("bucket", "pivot").agg(F.min(F.coalesce("apart", "bound")).alias("beyond"))
         settled = compared.where("same").join(beyond, ["bucket", "pivot"], "left")
         settled = settled.where(F.col("beyond").isNull() | (F.col("apart") + apart + 1e-6 < F.col("beyond"))).select("bucket", "id")
         gone = settled.union(chosen.select("bucket", "pivot")).distinct()

@@ -90,6 +90,17 @@ def test_near_copy_outside_the_bucket_of_a_shared_passage(spark):
     assert found == expected and found[13] == 5
 
 
+def test_chains_of_edited_copies_in_a_large_bucket(spark):
+    sets = {
+        0: set(range(100)),  # a pivot: nothing is its own
+        1: {*range(72), *range(100, 106)},  # linked to it through 2
+        2: {*range(84), *range(100, 104)},
+        3: {*range(68), *range(100, 106), *range(200, 212)},  # linked to 1 alone
+    } | {i: {*range(84, 100), *range(200, 212), *range(300, 384)} - {300 + i} for i in range(4, 12)}
+    found, expected = linked_classes(spark, sets, [sets, [1, 2]])
+    assert found == expected and found[3] == 0
+
+
 def test_mix_takes_each_target_exactly(docs, rows):
     found = mixture.mix_sources(docs).collect()
     again = mixture.mix_sources(docs.repartition(2)).collect()
