@@ -147,15 +147,23 @@ def _disguises(text: str) -> Iterator[tuple[int, int, str]]:
             yield *found.span(), sign
 
 
+def _covered(start: int, end: int, spans: list[Span]) -> bool:
+    """Whether spans, sorted by start, hold every character from ``start`` to ``end``."""
+    for span in spans:
+        if span.start <= start < span.end:
+            start = span.end
+    return start >= end
+
+
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that only rewriting shows; those that touch a plain one are left out."""
+    """Identifiers that only rewriting shows in full; those that plain ones cover are left out."""
     letters = Rewritten(text, list(_edits(text)))
     words = Rewritten(letters.text, list(_disguises(letters.text)))
-    out = []
+    out, known = [], sorted(plain, key=lambda s: s.start)
     for kind, start, end, _ in find_plain(words.text):
         start, end, by_word = words.source(start, end)
         start, end, by_letter = letters.source(start, end)
-        if (by_word or by_letter) and not any(start < p.end and p.start < end for p in plain):
+        if (by_word or by_letter) and not _covered(start, end, known):
             out.append(Span(kind, start, end, False))
     return out
 

@@ -133,6 +133,17 @@ def test_plain_identifiers_and_disguises():
         assert (found.kind, text[found.start : found.end]) == (kind, hidden)
 
 
+def test_disguises_around_a_plain_fragment_go_in_full():
+    # addresses made up for the test
+    for hidden in ("jоhn@example.com", "jo\u200bhn@example.com", "john@mail.example [dot] com", "john@example.cоm"):
+        text = f"Write: {hidden}, thanks"
+        plain = personal.find_plain(text)
+        assert len(plain) == 1
+        assert personal.masked(text, plain + personal.find_disguised(text, plain)) == "Write: [email], thanks"
+    text = "é jane@mail.example zero-width\u200b 1.2.3.4"
+    assert personal.find_disguised(text, personal.find_plain(text)) == []
+
+
 def test_masking_keeps_other_columns(spark):
     docs = spark.createDataFrame([(1, "mail a@b.org now", "k"), (2, None, "k"), (3, "", None)], "doc_id long, text string, spans string")
     assert [tuple(r) for r in personal.mask_personal_data(docs).orderBy("doc_id").collect()] == [(1, "mail [email] now", "k"), (2, None, "k"), (3, "", None)]
