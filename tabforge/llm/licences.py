@@ -3,7 +3,8 @@
 Three consecutive words of a notice mark where to look.  There the text and
 the notice are anchored on words that occur once in both, in the longest order
 they share, and the gaps between anchors are aligned the same way.  The share
-of the notice's words that find their place is its coverage.
+of the notice's words that find their place is its coverage.  Words that tell a
+licence from its relatives must all find their place, whatever the coverage.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +26,41 @@ from tabforge.llm.textscan import alphabet, rolling, scan, slices, window_starts
 LETTERS = alphabet(bytes(c for c in range(128) if not chr(c).isalnum()), fold_case=True)
 SEED_WORDS = 3
 
-#: Wordings by licence: the usual short notices, and the standard headers and texts.
+#: Names and clauses that one licence has and a relative lacks.  A notice and its place in a text have the same ones.
+TELLING = "lesser affero nc noncommercial sa sharealike nd noderivatives noderivs endorse"
+#: The Lesser licence's first name.  Headers also call the work itself a library.
+OLD_NAME = "library general"
+#: Version numbers in a notice must be in its place in the text, which may hold others.
+VERSIONS = "0 1 2 3 4 5"
+
+_CLAUSES = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+
+
+def _gnu(name: str, version: str, opening: str) -> list[str]:
+    """The short notice, the standard header, its form without later versions, and how the full text begins."""
+    return [
+        f"This work is licensed under the GNU {name} Public License, version {version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        f"you can redistribute it and/or modify it under the terms of the GNU {name} Public License version {version} as published by the Free Software Foundation.",
+        f"GNU {name} Public License Version {version}, {opening} Free Software Foundation, Inc.",
+    ]
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    names = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    found = {}
+    for kind in ("BY-NC", "BY", "BY-SA", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        for version, scope in {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}.items():
+            name = "-".join(names[part] for part in kind.split("-"))
+            found[f"CC-{kind}-{version}"] = [
+                f"Licensed under CC {kind} {version}.",
+                f"This work is licensed under a Creative Commons {name} {version} {scope} License.",
+                f"Creative Commons {name} {version} {scope} Public License" if version == "4.0" else f"Creative Commons Legal Code {name} {version} {scope}",
+            ]
+    return found
+
+
+#: Wordings by licence: the usual short notices, the standard headers, and the texts or how long ones begin.
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
@@ -34,17 +70,27 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "GPL-3.0": _gnu("General", "3", "29 June 2007 Copyright (C) 2007"),
+    "GPL-2.0": _gnu("General", "2", "June 1991 Copyright (C) 1989, 1991"),
+    "LGPL-3.0": _gnu("Lesser General", "3", "29 June 2007 Copyright (C) 2007"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1", "February 1999 Copyright (C) 1991, 1999"),
+    "LGPL-2.0": _gnu("Library General", "2", "June 1991 Copyright (C) 1991"),
+    "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007 Copyright (C) 2007"),
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    **_creative_commons(),
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "Creative Commons Legal Code CC0 1.0 Universal",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",
     ],
     "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        f"{_CLAUSES} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     ],
+    "BSD-2-Clause": [_CLAUSES],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
@@ -111,6 +157,23 @@ def _templates(notices: dict[str, list[str]]) -> tuple[list[tuple[str, int, list
     return found, seeds[order], of[order]
 
 
+@cache
+def _hashes(text: str) -> tuple[int, ...]:
+    return tuple(scan(pa.array([text]), LETTERS).hashes.tolist())
+
+
+def _told_apart(words: list[int], notice: list[int], pairs: list[tuple[int, int]]) -> bool:
+    """Whether the words that matter are in place: all of the notice's, and no other name between them in the text."""
+    here, there = {i for i, _ in pairs}, {j for _, j in pairs}
+
+    def names(sequence: list[int], i: int) -> bool:
+        return sequence[i] in _hashes(TELLING) or tuple(sequence[i : i + 2]) == _hashes(OLD_NAME)
+
+    if any(j not in there and (names(notice, j) or word in _hashes(VERSIONS)) for j, word in enumerate(notice)):
+        return False
+    return not any(i not in here and names(words, i) for i in range(pairs[0][0], pairs[-1][0]))
+
+
 def _findings(words: list[int], seeds: list[tuple[int, int, int]], templates: list, least: float) -> list[tuple[float, int, int, int]]:
     """``(coverage, notice, first word, last word)``; of overlapping finds the one with more words in place."""
     found = []
@@ -121,12 +184,13 @@ def _findings(words: list[int], seeds: list[tuple[int, int, int]], templates: li
             if place < free:
                 continue
             begin = max(free, place - within - size // 8)
-            pairs = align(words[begin : place - within + size + size // 8], notice)
-            if len(pairs) >= least * size:
+            part = words[begin : place - within + size + size // 8]
+            pairs = align(part, notice)
+            if len(pairs) >= least * size and _told_apart(part, notice, pairs):
                 found.append((len(pairs), len(pairs) / size, which, begin + pairs[0][0], begin + pairs[-1][0]))
                 free = begin + pairs[-1][0] + 1
     kept = []
-    for count, coverage, which, first, last in sorted(found, key=lambda f: (-f[0], f[3], f[2])):
+    for count, coverage, which, first, last in sorted(found, key=lambda f: (-f[0], -f[1], f[3], f[2])):
         if not any(first <= k[3] and k[2] <= last for k in kept):
             kept.append((coverage, which, first, last))
     return sorted(kept, key=lambda k: k[2])

@@ -157,6 +157,19 @@ def test_licence_notices(spark):
     assert 0.9 < found[0].coverage < 1 and found[0].end == 2 + len(long) - 1
 
 
+def test_related_licences_keep_their_names(spark):
+    """Every wording is found under its own licence, and never under a relative's when that is the only one known."""
+    wordings = [(name, text) for name, texts in licences.NOTICES.items() for text in texts]
+    docs = spark.createDataFrame([(i, f"x {text} y") for i, (_, text) in enumerate(wordings)], "doc_id long, text string").coalesce(1)
+    found = [(r.doc_id, r.licence) for r in licences.scan_licences(docs).orderBy("doc_id", "start").collect()]
+    assert found == [(i, name) for i, (name, _) in enumerate(wordings)]
+    families = [("GPL-3.0", "GPL-2.0", "LGPL-3.0", "LGPL-2.1", "AGPL-3.0"), [n for n in licences.NOTICES if n.startswith("CC-")]]
+    for family in families:
+        for name in family[:6]:
+            alone = licences.scan_licences(docs, {name: licences.NOTICES[name]}).collect()
+            assert {wordings[r.doc_id][0] for r in alone} == {name}
+
+
 def test_alignment_is_in_order():
     pairs = licences.align([1, 2, 9, 3, 4, 5], [1, 3, 2, 4, 5])
     assert pairs == sorted(pairs) and len(pairs) == 4
