@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.llm import embeddings, language, licences, minhash, mixture, neighbours, packing, personal, substrings, warc
+from tabforge.llm import bestfit, embeddings, language, licences, merkle, middles, minhash, mixture, neighbours, packing, personal, substrings, warc
 from tabforge.llm.store import shared_folder
 
 
@@ -81,3 +81,26 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     plain = F.filter("spans", lambda s: s["plain"])
     counts = [count(kind) for kind in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2(places(plain), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def whole_documents_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in as few long training sequences as possible, cut only if it is longer than one."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return bestfit.pack_whole_documents(_table(spark, folder, "documents"), tokenizer, with_ids=False).drop("ids")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle manifest of all documents, and a check that it notices lost line feeds in half of them."""
+    docs = _table(spark, folder, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    found = F.when(tampered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    checked = merkle.check_documents(docs, {"text": found})
+    proof = F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    moved = middles.fill_in_middle(_table(spark, folder, "documents"))
+    back = F.sha2(middles.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256")
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), back)
