@@ -129,7 +129,7 @@ def fewest_by_trying_all(sizes, window):
 
 def test_plans_are_complete_and_short():
     rng, shorter = np.random.default_rng(4), 0
-    for lows, n, window in [((1, 30), 7, 40), ((8, 22), 7, 40), ((10, 14), 7, 40)] * 20:
+    for lows, n, window in [((1, 30), 7, 40), ((8, 22), 8, 40), ((10, 14), 8, 40)] * 30:
         sizes = rng.integers(*lows, n)
         counts = np.bincount(sizes, minlength=window + 1)
         plan = bestfit.plan_sequences(counts)
