@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import qcol
 from tabforge.functions.scores import cross_entropy2, predicted_class
+from tabforge.operators.ranges import with_sums_before
 from tabforge.operators.sampling import range_bucket
 
 
@@ -128,6 +129,23 @@ def approx_roc_auc(df: DataFrame, score: str, label: str, bins: int = 10_000,
                                 F.col("s") / (F.col("p").cast("double") * F.col("n"))).alias("auc"))
 
 
+def metrics_by(df: DataFrame, groups: list[str], label: str) -> DataFrame:
+    """``(groups..., loss, accuracy, auc)`` of rows with logits ``z0`` and ``z1``, each over the group's own rows.
+
+    The area is exact: all groups' distinct margins are summed up in ranges, so groups may be of any size.
+    A group with a single class has no area.
+    """
+    z0, z1, y = F.col("z0"), F.col("z1"), qcol(label)
+    plain = df.groupBy(*map(qcol, groups)).agg(
+        F.avg(cross_entropy2(z0, z1, y)).alias("loss"), F.avg((predicted_class(z0, z1) == y).cast("double")).alias("accuracy"))
+    margins = df.groupBy(*map(qcol, groups), (z1 - z0).alias("_margin")).agg(
+        F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"))
+    below = with_sums_before(margins, groups, "_margin", {"_below": F.col("_neg")})
+    won = F.sum(F.col("_pos").cast("double") * (F.col("_below") + F.col("_neg") / 2.0))
+    auc = F.try_divide(won, F.sum("_pos").cast("double") * F.sum("_neg"))
+    return plain.join(below.groupBy(*map(qcol, groups)).agg(auc.alias("auc")), groups, "left")
+
+
 def batch_weighted_metrics(df: DataFrame, batch: str, z0: str, z1: str, label: str) -> DataFrame:
     """Per-batch loss, accuracy and AUC (ranked by ``z1``), averaged with batch sizes as weights.
 

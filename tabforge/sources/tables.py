@@ -135,3 +135,14 @@ def read_table(
         ]
     return df.select(*cols)
 
+
+def read_delivered(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """History rows that arrived after table ``name``, from ``<name>_later``, with storage positions that follow its own.
+
+    Deliveries follow each other by ``delivery_no``, which is not kept.
+    """
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField("delivery_no", I)])
+    rows = spark.read.schema(schema).parquet(table_path(root, f"{name}_later"))
+    place = F.concat(F.lit("~"), F.lpad(F.col("delivery_no").cast("string"), 10, "0"), F.lit(" "), F.col("_metadata.file_path"))
+    values = [(nan_to_null(qcol(f.name)) if isinstance(f.dataType, T.DoubleType) else qcol(f.name)).alias(f.name) for f in SCHEMAS[name].fields]
+    return rows.select(*values, place.alias(SOURCE_FILE), F.col("_metadata.row_index").alias(SOURCE_ROW))

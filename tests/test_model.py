@@ -1,57 +1,102 @@
-"""Classifier training and scoring on a small learnable table built by the test."""
+"""Networks trained on small learnable tables made up for the tests."""
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tabforge.operators import model as mlp
+from tabforge.operators import network
+from tabforge.operators.metrics import metrics_by
+from tabforge.operators.network import Network, Training
+from tabforge.plans import crossvalidation, scoring
+from tabforge.plans.rollups import previous_histories
+from tabforge.runtime import new_run_dir
+from tabforge.sources.tables import read_table
+
+QUICK = Training(rounds=4, passes=12, step=3e-3, dropout=0.1, decay=1e-4)
 
 
 @pytest.fixture(scope="module")
 def data(spark):
     rnd = random.Random(9)
     rows = []
-    for i in range(600):
+    for i in range(900):
         x = [rnd.random() for _ in range(3)]
-        rows.append((i, x, int(x[0] + 0.5 * x[1] > 0.75)))
-    df = spark.createDataFrame(rows, "id bigint, features array<double>, target int")
-    return df.where("id < 480"), df.where("id >= 480")
-
-
-def test_training_lowers_loss_and_scores_well(spark, data):
-    train, valid = data
-    model = mlp.train_classifier(train, "features", "target", 3, hidden=(8, 8), seed=3, max_iter=60)
-    history = mlp.training_loss_history(model)
-    assert history[-1] < history[0]
-    scored = mlp.predict_proba(model, valid, "features", ["id", "target"])
-    rows = scored.collect()
-    assert all(abs(r["p0"] + r["p1"] - 1) < 1e-6 and 0 <= r["p1"] <= 1 for r in rows)
-    assert mlp.evaluate(mlp.predict_logits(model, valid, "features", ["target"]), "target")["auc"] > 0.8
-    again = mlp.predict_proba(model, valid, "features", ["id"]).collect()
-    assert sorted((r["id"], r["p1"]) for r in again) == sorted((r["id"], r["p1"]) for r in rows)
-
-
-def test_same_seed_same_model(spark, data):
-    train, _ = data
-    a = mlp.train_classifier(train, "features", "target", 3, hidden=(4,), seed=5, max_iter=5)
-    b = mlp.train_classifier(train, "features", "target", 3, hidden=(4,), seed=5, max_iter=5)
-    assert list(a.weights) == list(b.weights)
-
-
-def test_rounds_continue_from_previous_weights(spark, data):
-    train, valid = data
-    _, curve = mlp.train_in_rounds(train, valid, "features", "target", 3, rounds=3, iters_per_round=10,
-                                   hidden=(8,), seed=2)
-    assert [(r[0], r[1]) for r in curve] == [(1, "train"), (1, "valid"), (2, "train"), (2, "valid"),
-                                             (3, "train"), (3, "valid")]
-    train_losses = [r[2] for r in curve if r[1] == "train"]
-    assert train_losses[-1] < train_losses[0]
-
-
-def test_every_round_moves_the_weights(spark, data):
-    train, valid = data
-    _, curve = mlp.train_in_rounds(train, valid, "features", "target", 3, rounds=4, iters_per_round=3,
-                                   hidden=(4,), seed=5)
-    losses = [row[2] for row in curve if row[1] == "train"]
-    assert len(losses) == 4 and len(set(losses)) == 4
-    assert losses[-1] < losses[0]
+        rows.append((i % 2, i, int(x[0] + 0.5 * x[1] > 0.75), x))
+    return spark.createDataFrame(rows, "network int, id long, label int, features array<double>").repartition(3)
+
+
+def test_rounds_lower_the_loss_and_scores_are_good(spark, data, monkeypatch):
+    monkeypatch.setattr(network, "PART_ROWS", 100)  # several parts per network, averaged after each round
+    rounds = network.train(data.where("id < 700"), (16, 8), QUICK, seed=3)
+    assert [sorted(found) for found in rounds] == [[0, 1]] * 4
+    scored = network.with_logits(data, {k + 1: found[0] for k, found in enumerate(rounds)}, ["id", "label"])
+    measured = {(r.network, r.held): r for r in metrics_by(scored.withColumn("held", F.col("id") >= 700), ["network", "held"], "label").collect()}
+    assert measured[4, False].loss < measured[1, False].loss < 0.7
+    assert measured[4, True].auc > 0.95 and measured[4, True].accuracy > 0.85
+
+
+def test_same_seed_same_network_that_survives_saving(spark, data):
+    a, b = (network.train(data.repartition(n), (4,), Training(rounds=2), seed=5)[-1][1] for n in (2, 5))
+    assert a.to_bytes() == b.to_bytes()
+    path = new_run_dir(spark, "test-network")
+    a.save(spark, path)
+    one, other = ({r.id: r.p1 for r in network.with_probabilities(data, n, ["id"]).collect()} for n in (a, Network.load(spark, path)))
+    assert one == other and all(0 <= p <= 1 for p in one.values())
+
+
+def test_folds_are_even_and_networks_never_see_their_own(spark, data):
+    labelled = data.select(F.col("id").alias("sk_id_curr"), F.when(F.col("id") % 9 == 0, 1).otherwise(0).alias("target"), "features")
+    dealt = crossvalidation.deal_folds(labelled, 7)
+    again = crossvalidation.deal_folds(labelled.repartition(7), 7)
+    folds = {r.sk_id_curr: r.fold for r in dealt.collect()}
+    assert folds == {r.sk_id_curr: r.fold for r in again.collect()} and len(folds) == 900
+    for target in (0, 1):
+        sizes = np.bincount([f for i, f in folds.items() if (i % 9 == 0) == target])
+        assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+    learnt = crossvalidation.fold_training_rows(dealt).collect()
+    for k in range(5):
+        own = [(r.id, r.label) for r in learnt if r.network == k]
+        assert all(folds[i] != k for i, _ in own) and len({i for i, _ in own}) == len(own)
+        defaulted = {i for i, f in folds.items() if f != k and i % 9 == 0}
+        assert {i for i, label in own if label} == defaulted and len(own) == 2 * len(defaulted)
+
+
+def test_metrics_by_group_match_pair_counts(spark, monkeypatch):
+    from tabforge.operators import ranges
+
+    monkeypatch.setattr(ranges, "RANGE_ROWS", 30)
+    rnd = random.Random(4)
+    rows = [(rnd.choice(["a", None]), 0.0, float(rnd.randint(-60, 60)), rnd.randint(0, 1)) for _ in range(1500)] + [("b", 0.0, 1.0, 1)]
+    found = {r.g: r.auc for r in metrics_by(spark.createDataFrame(rows, "g string, z0 double, z1 double, y int").repartition(4), ["g"], "y").collect()}
+    pos, neg = ([z for g, _, z, y in rows if g == "a" and y == want] for want in (1, 0))
+    assert found["a"] == pytest.approx(sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg)))
+    assert found["b"] is None
+
+
+@pytest.fixture(scope="module")
+def scorer(spark, sf0001):
+    return scoring.fit_scorer(spark, sf0001, how=Training(rounds=2))
+
+
+def test_saved_scorer_gives_the_same_scores(spark, sf0001, scorer):
+    path = new_run_dir(spark, "test-scorer")
+    scoring.save_scorer(spark, scorer, path)
+    loaded, applicants = scoring.load_scorer(spark, path), read_table(spark, sf0001, "application_test")
+    assert (loaded.spec, loaded.features, loaded.ranges) == (scorer.spec, scorer.features, scorer.ranges)
+    one, other = ({r.sk_id_curr: r.p1 for r in scoring.score(s, applicants).collect()} for s in (scorer, loaded))
+    assert one == other and len(one) == applicants.count()
+
+
+def test_only_owners_of_delivered_rows_are_rescored(spark, sf0001, scorer):
+    """Made-up deliveries: one new month for one loan of an unlabelled applicant, carrying somebody else's id."""
+    applicants, loans = read_table(spark, sf0001, "application_test"), read_table(spark, sf0001, "previous_application")
+    histories = previous_histories(spark, sf0001)
+    loan = loans.join(applicants.select("sk_id_curr"), "sk_id_curr", "left_semi").orderBy("sk_id_prev").first()
+    arrived = {name: frame.limit(0) for name, frame in histories.items()}
+    month = histories["pos_cash_balance"].limit(1).withColumns({"sk_id_prev": F.lit(loan.sk_id_prev), "sk_id_curr": F.lit(-1).cast("long"), "months_balance": F.lit(0)})
+    (found,) = scoring.rescore(spark, scorer, applicants, loans, histories, arrived | {"pos_cash_balance": month}).collect()
+    before = {r.sk_id_curr: r.p1 for r in scoring.score(scorer, applicants).collect()}
+    assert found.sk_id_curr == loan.sk_id_curr and found.p1_before == pytest.approx(before[loan.sk_id_curr], abs=1e-9)
+    assert found.p1_after == pytest.approx(found.p1_before, abs=1e-6)  # a row under another applicant changes nothing
