@@ -29,8 +29,10 @@ CELLS = 1 << 18
 COUNT_PARTS = 16
 #: Shingles below this share of all document-shingle pairs are rare and weigh the most.
 RARE_SHARE = 2.0**-15
-#: Members of a smaller bucket are all compared with each other.
+#: What a document has alone is counted if it is in a bucket with more members than this.
 SMALL_BUCKET = 8
+#: Members of a bucket that are compared in one task.
+BLOCK_MEMBERS = 1_000
 
 _KEY_BITS = np.uint64(48)
 _KEY = np.uint64((1 << 48) - 1)
@@ -232,63 +234,92 @@ def _shareable(members: DataFrame, vectors: DataFrame, rarity) -> DataFrame:
     return vectors.select("id", "weight").join(alone, "id", "left").select("id", "weight", (F.col("weight") - F.col("own")).alias("common"))
 
 
+def _apart_at_least(common: Column, one: Column, other: Column) -> Column:
+    """The least distance of two documents by what they can have in common and their weights."""
+    return 1 - common / F.greatest(one + other - common, F.lit(1e-30)) - 1e-6
+
+
+def _compared(rarity, apart: float):
+    """Links within buckets, from rows sorted by bucket: enough of them to join all documents that links join.
+
+    Documents outside the bucket's largest class are compared with all others at
+    once, through an index from shingles to the documents that hold them.
+    """
+
+    def links(rows: list[dict]) -> Iterator[tuple[int, int]]:
+        shingles = [np.frombuffer(r["shingles"], np.uint32) for r in rows]
+        weights = [_weights(s, np.frombuffer(r["counts"], np.uint16), rarity) for s, r in zip(shingles, rows)]
+        keys, owners, values = np.concatenate(shingles), np.repeat(np.arange(len(rows)), [len(s) for s in shingles]), np.concatenate(weights)
+        order = np.argsort(keys, kind="stable")
+        keys, owners, values = keys[order], owners[order], values[order].astype(np.float64)
+        totals = np.bincount(owners, values, len(rows))
+        classes = np.unique([r["class"] for r in rows], return_inverse=True)[1]
+        for i in np.flatnonzero([r["outside"] for r in rows]):
+            first, last = np.searchsorted(keys, shingles[i]), np.searchsorted(keys, shingles[i], "right")
+            times = last - first
+            at = np.arange(times.sum()) + np.repeat(first - (np.cumsum(times) - times), times)
+            shared = np.bincount(owners[at], np.minimum(values[at], np.repeat(weights[i], times)), len(rows))
+            near = 1 - shared / np.maximum(totals + totals[i] - shared, 1e-30) <= apart
+            for j in np.unique(classes[near & (classes != classes[i])]).tolist():
+                yield rows[i]["id"], rows[int(np.flatnonzero(near & (classes == j))[0])]["id"]
+                classes[classes == j] = classes[i]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[dict] = []
+
+        def finished() -> Iterator[pa.RecordBatch]:
+            found = list(links(rows)) if rows else []
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                if rows and any(row[c] != rows[0][c] for c in ("bucket", "one", "other")):
+                    yield from finished()
+                    rows = []
+                rows.append(row)
+        yield from finished()
+
+    return run
+
+
 def _links(members: DataFrame, vectors: DataFrame, rarity, apart: float) -> DataFrame | None:
     """The class of each document that has links, from the members of each bucket.
 
-    A bucket's members are compared with a few pivots, never all with all, and
-    not at all once they are in one class or have too little in common.  One
-    minus the weighted Jaccard similarity is a metric, so a member of a pivot's
-    class whose distance to it was computed can go when nobody outside the
-    class is near enough to the pivot to be linked to it.  Buckets with members left go on with more pivots.  Small
-    ones end in one step, and a large group of near copies in a few.
+    First every member is compared with one pivot of its bucket, the least
+    edited one.  That joins most copies.  Where a bucket still holds several
+    classes, the members outside its largest class are compared with all others
+    inside one task, or between blocks of a large bucket.
     """
-    links, classes, pivots = None, None, 1
-    held = written(_shareable(members, vectors, rarity), "weights")
-    members = members.join(held, "id")
-    own = ["id", "weight", "common"]
-
-    def least_apart(common: Column, one: Column, other: Column) -> Column:
-        return 1 - common / F.greatest(one + other - common, F.lit(1e-30)) - 1e-6
-
-    while True:
-        if classes is None:
-            members = members.withColumn("class", F.col("id"))
-        else:
-            members = members.join(classes, F.col("id") == F.col("node"), "left").select("bucket", *own, F.coalesce("component", "id").alias("class"))
-        lightest = members.groupBy("bucket").agg(F.min("weight").alias("lightest"), F.count_if(F.col("common").isNull()).alias("uncounted"))
-        common = F.when(F.col("uncounted") == 0, F.col("common")).otherwise(F.col("weight"))
-        best = least_apart(F.col("common"), F.col("weight"), F.greatest("lightest", "common"))
-        members = members.join(lightest, "bucket").withColumn("common", common).where(best <= apart).drop("lightest", "uncounted")
-        members = written(members, "able")
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-        members = written(members.join(sizes.where("low <> high").select("bucket", "n"), "bucket"), "buckets")
-        if members.isEmpty():
-            return classes
-        slot = F.when(F.col("n") <= SMALL_BUCKET, F.col("id")).otherwise(F.pmod(F.xxhash64("id"), F.lit(pivots)))
-        alone = F.col("weight") - F.col("common")  # the least edited copy is the best pivot
-        chosen = members.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct(alone, "id", "class", "weight", "common")).alias("p"))
-        chosen = chosen.select("bucket", *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in (*own, "class"))).withColumnRenamed("pivot_id", "pivot")
-        met = members.join(chosen, "bucket").where("class <> pivot_class")
-        bound = least_apart(F.least("common", "pivot_common"), F.col("weight"), F.col("pivot_weight"))
-        met = met.select("bucket", *own, "pivot", bound.alias("bound"), F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-        met = written(met, "met")
-        other = vectors.select(F.col("id").alias("b"), F.col("shingles").alias("shingles_b"), F.col("counts").alias("counts_b"))
-        pairs = met.where(F.col("bound") <= apart).select("a", "b").distinct()
-        pairs = pairs.join(vectors.withColumnRenamed("id", "a"), "a").join(other, "b")
-        distances = written(pairs.mapInArrow(_distances(rarity), "a long, b long, apart double"), "distances")
-        new = distances.where(F.col("apart") <= apart).select("a", "b")
-        links = new if links is None else links.union(new)
-        classes = written(connected_components(links), "classes")
-        of_pivot = classes.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_class"))
-        compared = met.join(distances, ["a", "b"], "left").join(classes, F.col("id") == F.col("node"), "left").join(of_pivot, "pivot", "left")
-        same = F.coalesce("component", "id") == F.coalesce("pivot_class", "pivot")
-        compared = written(compared.select("bucket", "id", "pivot", "apart", "bound", same.alias("same")), "compared")
-        beyond = compared.where("not same").groupBy("bucket", "pivot").agg(F.min(F.coalesce("apart", "bound")).alias("beyond"))
-        settled = compared.where("same").join(beyond, ["bucket", "pivot"], "left")
-        settled = settled.where(F.col("beyond").isNull() | (F.col("apart") + apart + 1e-6 < F.col("beyond"))).select("bucket", "id")
-        gone = settled.union(chosen.select("bucket", "pivot")).distinct()
-        members = members.select("bucket", *own).join(gone, ["bucket", "id"], "left_anti")
-        pivots *= 4
+    members = members.join(written(_shareable(members, vectors, rarity), "weights"), "id")
+    lightest = members.groupBy("bucket").agg(F.min("weight").alias("lightest"), F.count_if(F.col("common").isNull()).alias("uncounted"))
+    common = F.when(F.col("uncounted") == 0, F.col("common")).otherwise(F.col("weight"))
+    best = _apart_at_least(F.col("common"), F.col("weight"), F.greatest("lightest", "common"))
+    members = members.join(lightest, "bucket").withColumn("common", common).where(best <= apart).select("bucket", "id", (F.col("weight") - F.col("common")).alias("own"))
+    members = written(members, "able")
+    same = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"), F.sum(F.xxhash64("id").bitwiseAND(F.lit((1 << 40) - 1))).alias("total")]
+    pivot = F.min(F.struct("own", "id"))["id"].alias("pivot")
+    buckets = members.groupBy("bucket").agg(*same, pivot).where("n > 1")
+    buckets = buckets.groupBy("n", "ids", "total").agg(F.min(F.struct("bucket", "pivot")).alias("b")).select("b.*", "n")  # equal buckets count once
+    members = written(members.join(buckets, "bucket").select("bucket", "id", "pivot", "n"), "buckets")
+    pairs = members.where("id <> pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    other = vectors.select(F.col("id").alias("b"), F.col("shingles").alias("shingles_b"), F.col("counts").alias("counts_b"))
+    pairs = pairs.join(vectors.withColumnRenamed("id", "a"), "a").join(other, "b")
+    distances = pairs.mapInArrow(_distances(rarity), "a long, b long, apart double")
+    links = written(distances.where(F.col("apart") <= apart).select("a", "b"), "near")
+    classes = written(connected_components(links), "classes")
+
+    rest = members.where("n > 2").join(classes, F.col("id") == F.col("node"), "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("class"))
+    largest = rest.groupBy("bucket", "class").agg(F.count("*").alias("size")).groupBy("bucket").agg(F.max(F.struct("size", "class"))["class"].alias("largest"), F.count("*").alias("classes"))
+    rest = written(rest.join(largest.where("classes > 1"), "bucket").withColumn("outside", F.expr("class <> largest")), "unsettled")
+    if rest.isEmpty():
+        return None if links.isEmpty() else classes
+    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS)
+    rest = rest.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    rest = rest.select("bucket", F.least("block", "met").alias("one"), F.greatest("block", "met").alias("other"), "id", "class", "outside")
+    sent = rest.join(vectors.select("id", "shingles", "counts"), "id").repartition("bucket", "one", "other").sortWithinPartitions("bucket", "one", "other")
+    links = written(links.union(sent.mapInArrow(_compared(rarity, apart), "a long, b long")), "all-links")
+    return None if links.isEmpty() else connected_components(links)
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, similarity: float = 0.8) -> DataFrame:
