@@ -30,9 +30,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates stays: the one with the smallest id."""
-    classes = minhash.near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each class of near duplicates stays: the one with the smallest id.
+
+    Rows that repeat an id and its text stay once.  Documents without an id
+    all stay, as nothing tells them apart.
+    """
+    kept = minhash.near_duplicates(docs).where("doc_id = class_id").groupBy("doc_id").agg((F.count("*") > 1).alias("_repeated"))
+    rows = docs.join(written(kept, "kept"), "doc_id")
+    once = rows.where("_repeated").dropDuplicates(["doc_id", "text"])
+    return rows.where("not _repeated").union(once).select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,11 +47,18 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources reads it; the last reading may stop early."""
-    taken = mixture.mix_sources(docs).where("taken > 0").select("doc_id", "size", "taken")
-    read = docs.join(taken, "doc_id").withColumn("_words", F.explode(F.expr("transform(sequence(1, ceil(taken / size)), n -> least(size, taken - (n - 1) * size))")))
+    """Each document as often as the mix of sources reads it; the last reading may stop early.
+
+    Documents are told apart by all they hold, so ids may repeat or be missing.
+    Equal rows share what the mix takes from them evenly.
+    """
+    docs = docs.withColumn("_row", F.xxhash64("doc_id", "source", "text"))
+    taken = mixture.mix_sources(docs, id_column="_row").groupBy("_row").agg(F.first("size").alias("size"), F.floor(F.avg("taken")).alias("taken"))
+    read = docs.join(taken.where("taken > 0"), "_row")
+    read = read.withColumn("_words", F.explode(F.expr("transform(sequence(1, ceil(taken / size)), n -> least(size, taken - (n - 1) * size))")))
     front = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({mixture.WORDS})")), 1, F.col("_words").cast("int")), " ")
-    return _measured(read.withColumn("text", F.when(F.col("_words") < F.col("size"), front).otherwise(F.col("text"))).select(*docs.columns))
+    read = read.withColumn("text", F.when(F.col("_words") < F.col("size"), front).otherwise(F.col("text")))
+    return _measured(read.select(*docs.drop("_row").columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
