@@ -26,6 +26,8 @@ SAMPLE_DOCUMENTS, LANDMARKS = 300, 256
 #: Cells for n-grams of one, two and three bytes.
 CELLS = (1 << 8, 1 << 12, 1 << 13)
 RIDGE = 1e-3
+#: Bytes of text that a task classifies at once.
+SLICE_BYTES = 1 << 20
 _ROWS = 256
 
 
@@ -105,7 +107,7 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
 
 def _predicted(model: Classifier | None, text_column: str, names: tuple[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for wide in slices(batches, text_column):
+        for wide in slices(batches, text_column, SLICE_BYTES):
             for at in range(0, wide.num_rows, _ROWS):
                 batch = wide.slice(at, _ROWS)
                 texts = batch.column(text_column)

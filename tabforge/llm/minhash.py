@@ -27,6 +27,8 @@ BANDS, ROWS = 24, 6
 CELLS = 1 << 18
 #: The tasks' counts are added up in so many groups, and those on the driver.
 COUNT_PARTS = 16
+#: Bytes of text whose shingles a task holds at once.
+SLICE_BYTES = 1 << 20
 #: Shingles below this share of all document-shingle pairs are rare and weigh the most.
 RARE_SHARE = 2.0**-15
 #: What a document has alone is counted if it is in a bucket with more members than this.
@@ -87,7 +89,7 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
 def _document_counts(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, part = np.zeros(CELLS, np.int64), 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             part = batch.column("id")[0].as_py() % COUNT_PARTS
             counts += np.bincount(_cells(_shingles(batch, width)[1]), minlength=CELLS)
         if counts.any():
@@ -145,7 +147,7 @@ def _samples(docs: np.ndarray, shingles: np.ndarray, weights: np.ndarray) -> tup
 
 def _signatures(width: int, rarity):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             docs, shingles, counts, words, first = _shingles(batch, width)
             weights = (1 + np.log(counts.astype(np.float32))) * rarity.value[_cells(shingles)]
             having, names = _samples(docs, shingles, weights)
@@ -170,7 +172,7 @@ def _vectors(width: int, rarity):
     """Each text's shingles, shortened to 32 bits and sorted, their counts, and the sum of their weights."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             docs, shingles, counts, _, _ = _shingles(batch, width)
             first = np.searchsorted(docs, np.arange(batch.num_rows + 1))
             short, counts = (shingles >> np.uint64(16)).astype(np.uint32), np.minimum(counts, 65535).astype(np.uint16)

@@ -154,3 +154,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 22)
             end = max(begin + 1, int(np.searchsorted(at, at[begin] + most, "right")) - 1)
             yield batch.slice(begin, end - begin)
             begin = end
+        pa.default_memory_pool().release_unused()  # workers live on between stages
