@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabforge.llm.store import use_text_batches
 from tabforge.llm.textscan import slices, text_bytes
 
 UNKNOWN = "und"
@@ -77,17 +78,16 @@ class Classifier:
 
 def fit(texts: pa.Array, labels: list[str], landmarks: int = LANDMARKS) -> Classifier:
     """Kernel ridge regression on the landmarks' span, one regression for each language."""
-    rows = np.concatenate([presence(texts[i : i + _ROWS]) for i in range(0, len(texts), _ROWS)])
     languages = sorted(set(labels))
     targets = (np.array(labels)[:, None] == np.array(languages)).astype(np.float64)
-    marks = rows[np.random.default_rng(24).permutation(len(rows))[:landmarks]]
+    marks = presence(texts.take(pa.array(np.random.default_rng(24).permutation(len(texts))[:landmarks])))
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     spread = vectors[:, kept] / np.sqrt(values[kept])
-    features = (rows @ marks.T) @ spread
+    features = np.concatenate([presence(texts[i : i + _ROWS]) @ marks.T for i in range(0, len(texts), _ROWS)]) @ spread
     middle, offset = features.mean(0), targets.mean(0)
     centred = features - middle
-    inner = centred.T @ centred + RIDGE * len(rows) * np.eye(kept.sum())
+    inner = centred.T @ centred + RIDGE * len(texts) * np.eye(kept.sum())
     solved = np.linalg.solve(inner, centred.T @ (targets - offset))
     return Classifier(languages, (marks.T @ (spread @ solved)).astype(np.float32), (offset - middle @ solved).astype(np.float32))
 
@@ -125,6 +125,7 @@ def identify(docs: DataFrame, model: Classifier | None, text_column: str = "text
     Columns of these names are replaced.  A text that is null or has no letter
     is ``und`` with score 0, and so is every text without a model.
     """
+    use_text_batches(docs.sparkSession)
     docs = docs.drop(*names)
     kinds = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(_predicted(model, text_column, names), f"{kinds}, {names[0]} string, {names[1]} double")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.graph import connected_components
-from tabforge.llm.store import written
+from tabforge.llm.store import use_text_batches, written
 from tabforge.llm.textscan import mix, rolling, scan, slices, window_starts
 
 #: With 24 bands of 6 samples, two documents of similarity 0.8 fail to meet once in 1,400 times.
@@ -335,6 +335,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     (with null results).  Rows with equal ids are one document.
     """
     spark = docs.sparkSession
+    use_text_batches(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     held = texts.where("id is not null and text is not null")
     rarity = spark.sparkContext.broadcast(shingle_rarity(held, width))

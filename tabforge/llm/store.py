@@ -7,11 +7,22 @@ raw input, and no run touches the tables of another.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabforge.runtime import checkpoint_dir, new_run_dir
 
 
+#: Rows that Spark hands to Python at once where whole texts are read.
+TEXT_BATCH_ROWS = 1_000
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def use_text_batches(spark: SparkSession) -> None:
+    """Let the session hand over few rows at once, as texts are long; a number that the user has set stays."""
+    if spark.conf.get(_BATCH_ROWS, None) is None:
+        spark.conf.set(_BATCH_ROWS, TEXT_BATCH_ROWS)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet into a new shared folder and read back."""
     path = new_run_dir(df.sparkSession, f"corpus-{name}")
