@@ -9,6 +9,9 @@ cleaning is split in two:
 * ``apply_cleaner`` turns the spec into a single ``select`` of built-in
   expressions, which whole-stage codegen compiles into one pass.
 
+``fit_rules`` learns the same without the lists of observed values; with it,
+``tabforge.operators.encode`` gives the indicators as rows instead of columns.
+
 Rules, for a column whose missing share (null or NaN) is ``r`` and a threshold ``t``:
 
 =========  ==============  =====================================================
@@ -29,16 +32,18 @@ to the smallest value by code point.  The placeholder policy is ``always``,
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.functions.columns import long_format, nan_to_null, qcol, split_kinds
+from tabforge.functions.columns import nan_to_null, qcol, split_kinds
 from tabforge.operators.profile import (
     SENTINELS,
     collect_level_counts,
+    collect_modes,
     column_stats,
     mode_of,
 )
@@ -118,31 +123,33 @@ class UniqueNames:
         return physical
 
 
-def fit_cleaner(
+def fit_rules(
     df: DataFrame,
     *,
     threshold: float,
     policy: str,
     exclude: tuple[str, ...] = (),
     sentinels: tuple[str, ...] = SENTINELS,
-    max_levels: int = 10_000,
     impute: bool = True,
+    profile: Callable[[list[str]], dict[str, tuple[str | None, dict[str, int]]]] | None = None,
 ) -> CleanSpec:
-    """Learn the cleaning of ``df`` in two aggregate jobs (column statistics, level counts).
+    """Learn the cleaning of ``df`` without listing the values of its string columns.
 
     ``exclude`` names columns (keys, label, bookkeeping) that are neither profiled nor
-    cleaned; they are kept as they are.  With ``impute=False`` only the one-hot encoding
-    of the raw string columns is fitted: no column is dropped, filled or replaced.
+    cleaned; they are kept as they are.  With ``impute=False`` no column is dropped,
+    filled or replaced.  ``profile`` finds the mode and the placeholder counts of string
+    columns; the default takes them from Spark aggregates.
     """
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}, not {policy!r}")
     strings, numerics = split_kinds(df, exclude)
     if not impute:
         numerics = []
+    profile = profile or (lambda columns: collect_modes(df, columns, sentinels))
     with ThreadPoolExecutor(max_workers=2) as pool:
         stats_job = pool.submit(column_stats, df, strings, numerics, sentinels)
-        counts_job = pool.submit(collect_level_counts, df, strings, max_levels)
-        stats, counts = stats_job.result(), counts_job.result()
+        modes_job = pool.submit(profile, strings)
+        stats, modes = stats_job.result(), modes_job.result()
     spec = CleanSpec(threshold=threshold, policy=policy, sentinels=tuple(sentinels),
                      kept=tuple(c for c in df.columns if c.lower() in {e.lower() for e in exclude}),
                      rows=stats.rows)
@@ -158,25 +165,50 @@ def fit_cleaner(
 
     for c in strings:
         r = stats.ratio(c)
-        level_count = counts[c]
-        mode = mode_of(level_count)
+        mode, placeholders = modes[c]
         fill_nulls = impute and r < threshold and mode is not None
-        replace = impute and mode is not None and (
+        replace_them = impute and mode is not None and (
             policy == "always" or (policy == "if_no_nulls" and stats.missing[c] == 0))
-        levels = set(level_count)
-        replaced_cells = 0
-        if replace:
-            hit = [s for s in sentinels if s in levels and s != mode]
-            replaced_cells = sum(level_count[s] for s in hit)
-            levels -= set(hit)
-        if fill_nulls and stats.missing[c] > 0:
-            levels.add(mode)
-        ordered = tuple(sorted(levels))
-        spec.strings.append(StringRule(c, r, stats.missing[c], mode, fill_nulls, replace,
-                                       ordered, replaced_cells))
-        for v in ordered:
-            name = f"{c}_{v}"
-            spec.features.append(Feature(name, names.claim(name), c, "indicator", None, v))
+        replaced_cells = sum(n for s, n in placeholders.items() if s != mode) if replace_them else 0
+        spec.strings.append(StringRule(c, r, stats.missing[c], mode, fill_nulls, replace_them, (), replaced_cells))
+    return spec
+
+
+def fit_cleaner(
+    df: DataFrame,
+    *,
+    threshold: float,
+    policy: str,
+    exclude: tuple[str, ...] = (),
+    sentinels: tuple[str, ...] = SENTINELS,
+    max_levels: int = 10_000,
+    impute: bool = True,
+) -> CleanSpec:
+    """``fit_rules`` and the values of every string column, each of which becomes a column.
+
+    A table cannot have any number of columns, so a string column with more than
+    ``max_levels`` values is an error.  ``tabforge.operators.encode`` has no such limit.
+    """
+    counts: dict[str, dict[str, int]] = {}
+
+    def profile(strings: list[str]) -> dict[str, tuple[str | None, dict[str, int]]]:
+        counts.update(collect_level_counts(df, strings, max_levels))
+        return {c: (mode_of(n), {s: n[s] for s in sentinels if s in n}) for c, n in counts.items()}
+
+    spec = fit_rules(df, threshold=threshold, policy=policy, exclude=exclude, sentinels=sentinels, impute=impute, profile=profile)
+    names = UniqueNames(spec.kept)
+    for f in spec.features:
+        names.claim(f.name)
+    for i, s in enumerate(spec.strings):
+        levels = set(counts[s.column])
+        if s.replace:
+            levels -= {v for v in sentinels if v != s.mode}
+        if s.fill_nulls and s.missing > 0:
+            levels.add(s.mode)
+        spec.strings[i] = replace(s, levels=tuple(sorted(levels)))
+        for v in spec.strings[i].levels:
+            name = f"{s.column}_{v}"
+            spec.features.append(Feature(name, names.claim(name), s.column, "indicator", None, v))
     return spec
 
 
@@ -189,46 +221,29 @@ def cleaned_string(rule: StringRule, sentinels: tuple[str, ...]) -> Column:
     return x
 
 
-def apply_cleaner(df: DataFrame, spec: CleanSpec, keep: tuple[str, ...] | None = None) -> DataFrame:
-    """One projection: kept columns, then numeric features as double, then indicators.
-
-    Numeric features take the fitted mean wherever they are missing, so a spec fitted on
-    one table can be applied to another with the same columns.
-    """
-    keep = spec.kept if keep is None else keep
-    out: list[Column] = [qcol(k) for k in keep]
-    by_source = {f.source: [] for f in spec.features}
-    for f in spec.features:
-        by_source[f.source].append(f)
+def plain_columns(spec: CleanSpec, keep: tuple[str, ...] | None = None) -> list[Column]:
+    """Kept columns, then numeric features as double, with the fitted mean wherever they are missing."""
+    out: list[Column] = [qcol(k) for k in (spec.kept if keep is None else keep)]
+    physical = {f.source: f.column for f in spec.features if f.rule != "indicator"}
     for n in spec.numerics:
         if n.rule == "drop":
             continue
         x = nan_to_null(qcol(n.column).cast("double"))
         if n.mean is not None:
             x = F.coalesce(x, F.lit(float(n.mean)))
-        out.append(x.alias(by_source[n.column][0].column))
-    for s in spec.strings:
-        x = cleaned_string(s, spec.sentinels)
-        for f in by_source.get(s.column, []):
-            out.append(x.eqNullSafe(F.lit(f.level)).cast("int").alias(f.column))
-    return df.select(*out)
+        out.append(x.alias(physical[n.column]))
+    return out
 
 
-def clean_long(cleaned: DataFrame, spec: CleanSpec, ids: list[str]) -> DataFrame:
-    """``(ids..., feature, value)`` with one row per cleaned row and output feature."""
-    return long_format(cleaned, ids, spec.feature_pairs)
-
-
-def feature_report(cleaned: DataFrame, spec: CleanSpec) -> DataFrame:
-    """One row per output feature: source, rule, fill value, level and its sum over cleaned rows."""
-    if not spec.features:
-        return cleaned.sparkSession.createDataFrame(
-            [], "feature string, source string, rule string, fill double, level string, total double")
-    sums = cleaned.agg(*[F.sum(qcol(f.column).cast("double")).alias(f"t{i}")
-                         for i, f in enumerate(spec.features)])
-    cells = F.array(*[
-        F.struct(F.lit(f.name).alias("feature"), F.lit(f.source).alias("source"),
-                 F.lit(f.rule).alias("rule"), F.lit(f.fill).cast("double").alias("fill"),
-                 F.lit(f.level).cast("string").alias("level"), F.col(f"t{i}").alias("total"))
-        for i, f in enumerate(spec.features)])
-    return sums.select(F.inline(cells))
+def apply_cleaner(df: DataFrame, spec: CleanSpec, keep: tuple[str, ...] | None = None) -> DataFrame:
+    """One projection: kept columns, then numeric features as double, then indicators.
+
+    Numeric features take the fitted mean wherever they are missing, so a spec fitted on
+    one table can be applied to another with the same columns.
+    """
+    out = plain_columns(spec, keep)
+    strings = {s.column: cleaned_string(s, spec.sentinels) for s in spec.strings}
+    for f in spec.features:
+        if f.rule == "indicator":
+            out.append(strings[f.source].eqNullSafe(F.lit(f.level)).cast("int").alias(f.column))
+    return df.select(*out)

@@ -90,6 +90,20 @@ def modes_frame(level_counts: DataFrame) -> DataFrame:
             .select("column", F.col("b.value").alias("mode"), (-F.col("b.neg")).alias("frequency")))
 
 
+def collect_modes(df: DataFrame, strings: list[str], sentinels: tuple[str, ...]) -> dict[str, tuple[str | None, dict[str, int]]]:
+    """Mode of each string column and how often each placeholder stands in it.
+
+    One row per column reaches the driver, however many values the columns have.
+    """
+    out: dict[str, tuple[str | None, dict[str, int]]] = {c: (None, {}) for c in strings}
+    best = F.min(F.struct((-F.col("count")).alias("neg"), F.col("value").alias("value")))
+    placeholder = F.when(F.col("value").isin(*sentinels), F.struct("value", "count"))
+    found = level_counts_frame(df, strings).groupBy("column").agg(best.alias("best"), F.collect_list(placeholder).alias("placeholders"))
+    for row in found.collect():
+        out[row["column"]] = row["best"]["value"], {p["value"]: p["count"] for p in row["placeholders"]}
+    return out
+
+
 def collect_level_counts(df: DataFrame, strings: list[str], max_levels: int) -> dict[str, dict[str, int]]:
     """Frequencies of every level of every string column.
 

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import is_missing, long_format, qcol, split_kinds
-from tabforge.operators.clean import CleanSpec, apply_cleaner, clean_long, feature_report, fit_cleaner
+from tabforge.operators.clean import CleanSpec, fit_cleaner, fit_rules
+from tabforge.operators.encode import check_names, clean_values, encoded_long, feature_sums, observed_levels
 from tabforge.plans import reference_sql as rs
 from tabforge.plans.common import run_concurrently, write_output
 from tabforge.plans.profiling import threshold_for
@@ -35,22 +36,39 @@ def excluded(table: str) -> tuple[str, ...]:
     return KEYS[table] + ((LABEL,) if table == "application_train" else ())
 
 
+def _rules_of(table: str) -> dict:
+    return {"threshold": threshold_for(table), "policy": policy_for(table), "exclude": excluded(table) + POSITION_COLUMNS}
+
+
 def fit_table(df: DataFrame, table: str) -> CleanSpec:
-    return fit_cleaner(df, threshold=threshold_for(table), policy=policy_for(table),
-                       exclude=excluded(table) + POSITION_COLUMNS)
+    """The fit of a wide cleaned table, in which every observed value is a column."""
+    return fit_cleaner(df, **_rules_of(table))
+
+
+def fit_table_rules(df: DataFrame, table: str) -> CleanSpec:
+    return fit_rules(df, **_rules_of(table))
 
 
-def clean_table(spark: SparkSession, root: str, table: str) -> tuple[DataFrame, CleanSpec]:
-    """Fit on the whole table, apply, write the cleaned table and continue from the written copy."""
+def clean_table(spark: SparkSession, root: str, table: str) -> tuple[DataFrame, CleanSpec, DataFrame]:
+    """Fit on the whole table and write the cleaned table and the values of its string columns.
+
+    Returns the written table, its fit and the written values.
+    """
     df = read_table(spark, root, table)
-    spec = fit_table(df, table)
-    written = write_output(spark, f"clean_{table}", {"cleaned": apply_cleaner(df, spec)})["cleaned"]
-    return written, spec
+    spec = fit_table_rules(df, table)
+    cleaned = write_output(spark, f"clean_{table}", {"cleaned": clean_values(df, spec)})["cleaned"]
+    return cleaned, spec, _written_levels(spark, table, cleaned, spec)
+
+
+def _written_levels(spark: SparkSession, name: str, cleaned: DataFrame, spec: CleanSpec) -> DataFrame:
+    levels = write_output(spark, f"levels_{name}", {"levels": observed_levels(cleaned, spec)})["levels"]
+    check_names(levels, spec)
+    return levels
 
 
 def _clean_keyed(spark: SparkSession, root: str, table: str, id_column: str) -> DataFrame:
-    cleaned, spec = clean_table(spark, root, table)
-    return clean_long(cleaned, spec, [id_column])
+    cleaned, spec, levels = clean_table(spark, root, table)
+    return encoded_long(cleaned, spec, levels, [id_column])
 
 
 def clean_application_train(spark: SparkSession, root: str) -> DataFrame:
@@ -70,8 +88,7 @@ def clean_previous_application(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _clean_history(spark: SparkSession, root: str, table: str) -> DataFrame:
-    cleaned, spec = clean_table(spark, root, table)
-    return feature_report(cleaned, spec)
+    return feature_sums(*clean_table(spark, root, table))
 
 
 def clean_bureau_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -94,15 +111,15 @@ def clean_test_with_train_fit(spark: SparkSession, root: str) -> DataFrame:
     """Unlabelled applicants cleaned with the labelled applicants' fit: one shared column set."""
     train = read_table(spark, root, "application_train")
     test = read_table(spark, root, "application_test")
-    spec = fit_table(train, "application_train")
-    cleaned = apply_cleaner(test, spec, keep=("sk_id_curr",))
-    return clean_long(cleaned, spec, ["sk_id_curr"])
+    spec = fit_table_rules(train, "application_train")
+    levels = _written_levels(spark, "application_train", clean_values(train, spec), spec)
+    return encoded_long(clean_values(test, spec, keep=("sk_id_curr",)), spec, levels, ["sk_id_curr"])
 
 
 def impute_mean(spark: SparkSession, root: str) -> DataFrame:
     """The mean given to each missing cell of the moderately sparse numeric applicant columns."""
     df = read_table(spark, root, "application_train")
-    spec = fit_table(df, "application_train")
+    spec = fit_table_rules(df, "application_train")
     filled = [n for n in spec.numerics if n.rule == "mean"]
     if not filled:
         return spark.createDataFrame([], "sk_id_curr bigint, column_name string, value double")
@@ -117,7 +134,7 @@ def impute_mode(spark: SparkSession, root: str) -> DataFrame:
     """Mode and filled null count of each lightly missing string column of both applicant tables."""
     rows = []
     for table in ("application_train", "application_test"):
-        spec = fit_table(read_table(spark, root, table), table)
+        spec = fit_table_rules(read_table(spark, root, table), table)
         rows += [(table, s.column, s.mode, s.missing if s.fill_nulls else 0)
                  for s in spec.strings if s.ratio < spec.threshold]
     return spark.createDataFrame(rows, "table_name string, column_name string, mode string, nulls_filled bigint")
@@ -125,7 +142,7 @@ def impute_mode(spark: SparkSession, root: str) -> DataFrame:
 
 def replace_sentinels(spark: SparkSession, root: str) -> DataFrame:
     """Mode and number of placeholder cells replaced per string column, under each table's policy."""
-    specs = run_concurrently(*[lambda t=t: fit_table(read_table(spark, root, t), t) for t in TABLES])
+    specs = run_concurrently(*[lambda t=t: fit_table_rules(read_table(spark, root, t), t) for t in TABLES])
     rows = []
     for table, spec in zip(TABLES, specs):
         rows += [(table, s.column, s.mode, s.replaced_cells if s.replace else 0) for s in spec.strings]
@@ -135,8 +152,9 @@ def replace_sentinels(spark: SparkSession, root: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
     """Raw string columns of the labelled applicants as 0/1 indicators, one per observed value."""
     df = read_table(spark, root, "application_train")
-    spec = fit_cleaner(df, threshold=1.0, policy="never", exclude=excluded("application_train"), impute=False)
-    return long_format(apply_cleaner(df, spec), ["sk_id_curr"], spec.feature_pairs, value_type="int")
+    spec = fit_rules(df, threshold=1.0, policy="never", exclude=excluded("application_train"), impute=False)
+    levels = _written_levels(spark, "one_hot_encode", df, spec)
+    return encoded_long(df, spec, levels, ["sk_id_curr"], value_type="int")
 
 
 def fill_zero(spark: SparkSession, root: str) -> DataFrame:
