@@ -9,12 +9,14 @@ function of the data alone:
   by the ids themselves;
 * an id order uses the id columns.
 
-Positions are computed without a global sort in one task: rows are cut into
-buckets that are monotone in the order (the hash's high bits, or id ranges
-from approximate quantiles), one small aggregate counts the rows per bucket,
-and each row's position is its bucket's offset plus its rank inside the
-bucket.  Only the per-bucket counts (a few thousand numbers at most) reach the
-driver, and they enter the plan as a literal array.
+Positions are computed without a global sort in one task: rows fall into cells
+by the high bits of their hash, or into ranges of the id order, and a row's
+position is the number of rows in earlier cells plus its rank in its own.  The
+number of cells that are filled grows with the rows, and their offsets are a
+table that Spark joins.
+
+Samples need no positions.  A histogram of the hashes shows in which cell the
+sample ends; it is refined there until few rows are left to sort.
 """
 
 from __future__ import annotations
@@ -25,9 +27,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import qcol
+from tabforge.operators.ranges import with_places
+from tabforge.plans.common import write_and_read
+from tabforge.runtime import new_run_dir
 
 MAX63 = (1 << 63) - 1
-DEFAULT_BUCKET_BITS = 8
+#: Cells of a random order, as a power of two.
+CELL_BITS = 20
+#: Cells of one histogram on the way to a sample's end, as a power of two.
+HISTOGRAM_BITS = 12
+#: Rows around a sample's end that are sorted together.
+SORTED_ROWS = 20_000
 
 
 def random_key(seed: int, ids: Sequence[str], purpose: str = "") -> Column:
@@ -40,38 +50,25 @@ def random_key(seed: int, ids: Sequence[str], purpose: str = "") -> Column:
     return F.xxhash64(F.lit(int(seed)), F.lit(purpose), *[qcol(c) for c in ids]).bitwiseAND(F.lit(MAX63))
 
 
-def _positions(df: DataFrame, bucket: Column, order: list[Column], pos_col: str) -> tuple[DataFrame, int]:
-    """Positions plus the row count, which the bucket counts give for free."""
-    marked = df.withColumn("_bucket", bucket.cast("int"))
-    counts = sorted((r["_bucket"], r["n"]) for r in
-                    marked.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
-    if not counts:
-        return marked.withColumn(pos_col, F.lit(None).cast("bigint")).drop("_bucket"), 0
-    size = counts[-1][0] + 1
-    offsets = [0] * size
-    running = 0
-    for b, n in counts:
-        offsets[b] = running
-        running += n
-    start = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_bucket") + 1)
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    return marked.withColumn(pos_col, start + rank - 1).drop("_bucket"), running
-
-
 def shuffle_positions_counted(df: DataFrame, ids: Sequence[str], seed: int, pos_col: str = "pos",
-                              bucket_bits: int = DEFAULT_BUCKET_BITS, purpose: str = "shuffle") -> tuple[DataFrame, int]:
+                              purpose: str = "shuffle") -> tuple[DataFrame, int]:
     """0-based positions of a seeded random permutation of the rows of ``df``, and the row count."""
     keyed = df.withColumn("_rk", random_key(seed, ids, purpose))
-    bucket = F.shiftrightunsigned(F.col("_rk"), 63 - bucket_bits)
-    order = [F.col("_rk")] + [qcol(c) for c in ids]
-    out, n = _positions(keyed, bucket, order, pos_col)
-    return out.drop("_rk"), n
+    keyed = keyed.withColumn("_cell", F.shiftrightunsigned("_rk", 63 - CELL_BITS))
+    earlier = Window.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)  # over one row a cell
+    cells = keyed.groupBy("_cell").agg(F.count(F.lit(1)).alias("_rows"))
+    cells = cells.withColumn("_start", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    cells = write_and_read(cells, f"{new_run_dir(df.sparkSession, 'positions')}/cells")
+    total = cells.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
+    rank = F.row_number().over(Window.partitionBy("_cell").orderBy("_rk", *[qcol(c) for c in ids]))
+    placed = keyed.withColumn("_rank", rank).join(cells.select("_cell", "_start"), "_cell")
+    return placed.select(*[qcol(c) for c in df.columns], (F.col("_start") + F.col("_rank") - 1).alias(pos_col)), total
 
 
 def shuffle_positions(df: DataFrame, ids: Sequence[str], seed: int, pos_col: str = "pos",
-                      bucket_bits: int = DEFAULT_BUCKET_BITS, purpose: str = "shuffle") -> DataFrame:
+                      purpose: str = "shuffle") -> DataFrame:
     """0-based positions of a seeded random permutation of the rows of ``df``."""
-    return shuffle_positions_counted(df, ids, seed, pos_col, bucket_bits, purpose)[0]
+    return shuffle_positions_counted(df, ids, seed, pos_col, purpose)[0]
 
 
 def range_bucket(c: Column, bounds: Sequence[float]) -> Column:
@@ -87,26 +84,9 @@ def range_bucket(c: Column, bounds: Sequence[float]) -> Column:
     return search(0, len(bounds))
 
 
-def ordered_positions_counted(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), pos_col: str = "pos",
-                              buckets: int = 1 << DEFAULT_BUCKET_BITS,
-                              rel_error: float = 0.001) -> tuple[DataFrame, int]:
-    """0-based positions in ascending ``order_col`` (then ``tiebreak``) order.
-
-    Range bounds come from ``approxQuantile``; equal values always share a bucket, so the
-    positions are exact whatever the quantile error.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    raw = df.approxQuantile(order_col, probs, rel_error) if buckets > 1 else []
-    bounds = sorted(set(raw))
-    bucket = range_bucket(qcol(order_col).cast("double"), bounds) if bounds else F.lit(0)
-    order = [qcol(order_col)] + [qcol(c) for c in tiebreak]
-    return _positions(df, bucket, order, pos_col)
-
-
-def ordered_positions(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), pos_col: str = "pos",
-                      buckets: int = 1 << DEFAULT_BUCKET_BITS) -> DataFrame:
+def ordered_positions(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), pos_col: str = "pos") -> DataFrame:
     """0-based positions in ascending ``order_col`` (then ``tiebreak``) order."""
-    return ordered_positions_counted(df, order_col, tiebreak, pos_col, buckets)[0]
+    return with_places(df, [], [order_col, *tiebreak], place=pos_col, size="_size").drop("_size")
 
 
 def check_rate(rate: float) -> None:
@@ -126,14 +106,31 @@ def split_by_rate(df: DataFrame, ids: Sequence[str], seed: int, rate: float,
     return positioned.withColumn(split_col, F.when(F.col("pos") < cut, "train").otherwise("valid")).drop("pos")
 
 
-def sample_exact(df: DataFrame, ids: Sequence[str], seed: int, n: int) -> DataFrame:
-    """Exactly ``n`` rows without replacement; asking for more rows than exist is an error."""
+def sample_exact(df: DataFrame, ids: Sequence[str], seed: int, n: int, purpose: str = "sample") -> DataFrame:
+    """Exactly ``n`` rows without replacement; asking for more rows than exist is an error.
+
+    The sample is the first ``n`` rows of the random order.  Only the rows of the
+    cell in which it ends are sorted.
+    """
     if n < 0:
         raise ValueError("n must not be negative")
-    positioned, total = shuffle_positions_counted(df, ids, seed, purpose="sample")
-    if n > total:
-        raise ValueError(f"cannot draw {n} rows from {total}")
-    return positioned.where(F.col("pos") < n).drop("pos")
+    if n == 0:
+        return df.where(F.lit(False))
+    keyed = df.withColumn("_rk", random_key(seed, ids, purpose))
+    low, bits, missing, rows = 0, 63, n, None
+    while bits and (rows is None or rows > SORTED_ROWS):
+        inside = keyed.where(F.col("_rk").between(low, low + (1 << bits) - 1))
+        bits = max(bits - HISTOGRAM_BITS, 0)
+        cells = inside.groupBy(F.shiftright("_rk", bits).alias("cell")).agg(F.count(F.lit(1)).alias("n"))
+        for cell, rows in sorted((r["cell"], r["n"]) for r in cells.collect()):
+            if missing <= rows:
+                low = cell << bits
+                break
+            missing -= rows
+        else:
+            raise ValueError(f"cannot draw {n} rows from {n - missing}")
+    last = keyed.where(F.col("_rk").between(low, low + (1 << bits) - 1)).orderBy("_rk", *[qcol(c) for c in ids]).limit(missing)
+    return keyed.where(F.col("_rk") < low).unionByName(last).drop("_rk")
 
 
 def undersample(df: DataFrame, ids: Sequence[str], label: str, seed: int,
@@ -149,8 +146,7 @@ def undersample(df: DataFrame, ids: Sequence[str], label: str, seed: int,
     if n_min > n_maj:
         raise ValueError(f"{n_min} rows of class {minority} exceed {n_maj} rows of class {majority}")
     keep_min = df.where(qcol(label) == minority)
-    drawn = shuffle_positions(df.where(qcol(label) == majority), ids, seed, purpose="undersample")
-    return keep_min.unionByName(drawn.where(F.col("pos") < n_min).drop("pos"))
+    return keep_min.unionByName(sample_exact(df.where(qcol(label) == majority), ids, seed, n_min, purpose="undersample"))
 
 
 def assign_batches(df: DataFrame, order_col: str, batch_size: int, tiebreak: Sequence[str] = ()) -> DataFrame:
@@ -163,5 +159,4 @@ def assign_batches(df: DataFrame, order_col: str, batch_size: int, tiebreak: Seq
 
 def slice_rows(df: DataFrame, order_col: str, start: int, end: int) -> DataFrame:
     """Rows at positions ``[start, end)`` in ``order_col`` order, ``end`` clamped to the length."""
-    positioned, n = ordered_positions_counted(df, order_col)
-    return positioned.where((F.col("pos") >= start) & (F.col("pos") < min(end, n)))
+    return ordered_positions(df, order_col).where((F.col("pos") >= start) & (F.col("pos") < end))

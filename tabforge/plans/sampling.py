@@ -23,10 +23,8 @@ def shuffle_rows(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> Da
 def slice_rows(spark: SparkSession, root: str) -> DataFrame:
     """Labelled applicants in id order from position floor(n / 2) to n + 10, clamped to n."""
     df = _labelled(spark, root)
-    positioned, n = sampling.ordered_positions_counted(df, "sk_id_curr")
-    start, end = n // 2, n + 10
-    return positioned.where((F.col("pos") >= start) & (F.col("pos") < min(end, n))).select(
-        "pos", "sk_id_curr", "target")
+    n = df.count()
+    return sampling.slice_rows(df, "sk_id_curr", n // 2, n + 10).select("pos", "sk_id_curr", "target")
 
 
 def train_valid_split(spark: SparkSession, root: str, rate: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -37,8 +35,7 @@ def train_valid_split(spark: SparkSession, root: str, rate: float = 0.8, seed: i
 def sample_exact(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly floor(rows / 10) labelled applicants drawn without replacement."""
     df = _labelled(spark, root)
-    positioned, n = sampling.shuffle_positions_counted(df, ["sk_id_curr"], seed, purpose="sample")
-    return positioned.where(F.col("pos") < n // 10).select("sk_id_curr", "target")
+    return sampling.sample_exact(df, ["sk_id_curr"], seed, df.count() // 10)
 
 
 def undersample(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -62,3 +62,23 @@ def test_sample_exact_size_and_determinism(spark):
     s1 = sorted(r["k"] for r in sampling.sample_exact(df, ["k"], 11, 100).collect())
     s2 = sorted(r["k"] for r in sampling.sample_exact(df.repartition(3), ["k"], 11, 100).collect())
     assert len(s1) == 100 and s1 == s2
+
+
+def test_sample_is_the_start_of_the_random_order(spark, monkeypatch):
+    """Also when the histogram has to be refined, and when rows repeat."""
+    monkeypatch.setattr(sampling, "SORTED_ROWS", 2)
+    monkeypatch.setattr(sampling, "HISTOGRAM_BITS", 4)
+    df = spark.range(0, 3000).selectExpr("id as k")
+    placed = sampling.shuffle_positions(df, ["k"], 5, purpose="sample")
+    for n in (1, 777, 3000):
+        drawn = {r["k"] for r in sampling.sample_exact(df, ["k"], 5, n).collect()}
+        assert drawn == {r["k"] for r in placed.where(f"pos < {n}").collect()}
+    same = spark.range(0, 50).selectExpr("1 as k")
+    assert sampling.sample_exact(same, ["k"], 5, 20).count() == 20
+    assert sampling.sample_exact(df, ["k"], 5, 0).count() == 0
+
+
+def test_empty_table_has_no_positions(spark):
+    empty = spark.createDataFrame([], "k long")
+    assert sampling.shuffle_positions_counted(empty, ["k"], 1)[1] == 0
+    assert sampling.ordered_positions(empty, "k").count() == 0
