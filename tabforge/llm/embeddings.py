@@ -3,7 +3,8 @@
 Spherical k-means, learned from a sample, assigns every vector to a cell.
 Vectors are compared in blocks within their cell.  A vector also visits each
 cell that can hold a neighbour: the triangle inequality for angles rules out
-the others.  Clustered vectors visit few cells, unrelated ones many.
+the others.  Clustered vectors visit few cells, unrelated ones many.  A task
+holds one block and reads its visitors as they come.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from tabforge.llm.graph import connected_components
 from tabforge.llm.store import written
 from tabforge.llm.textscan import mix
-from tabforge.llm.vectors import matrix, sample, unit
+from tabforge.llm.vectors import block_rows, doubles, matrix, meetings, sample, together, unit
 
-#: Vectors of a cell that one comparison holds.
-BLOCK_ROWS = 4096
 MOST_CELLS = 1024
+#: Pairs of vectors that one step compares.
+COMPARED = 1 << 22
 
-_FRAGMENTS = "cell int, block int, home boolean, own boolean, ids binary, copies binary, rows binary"
+_VISITS = "place int, visits boolean, id long, copies long, row binary"
 
 
 def spherical_kmeans(rows: np.ndarray, cells: int, steps: int = 12) -> np.ndarray:
@@ -42,45 +43,44 @@ def spherical_kmeans(rows: np.ndarray, cells: int, steps: int = 12) -> np.ndarra
 def _assigned(centroids: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            close = np.frombuffer(b"".join(batch.column("row").to_pylist())).reshape(-1, centroids.shape[1]) @ centroids.T
+            close = doubles(batch.column("row"), centroids.shape[1]) @ centroids.T
             out = [pa.array(close.argmax(1).astype(np.int32)), pa.array(close.max(1))]
             yield pa.RecordBatch.from_arrays(out, ["cell", "close"])
 
     return run
 
 
-def _fragments(centroids: np.ndarray, blocks: np.ndarray, reach: np.ndarray, least: float):
-    """Each vector for its own block, and for every block of later cells or earlier blocks that may hold a neighbour."""
+def _visits(centroids: np.ndarray, blocks: np.ndarray, reach: np.ndarray, least: float):
+    """Each vector at home in a block of its cell, and as a visitor in every other block that may hold a neighbour.
+
+    Of two blocks only one visits the other; which one alternates, so that all get about as many visitors.
+    """
     apart = np.arccos(least)
     between = np.linalg.norm(centroids[:, None] - centroids[None], axis=2)
+    first = np.cumsum(blocks) - blocks
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, copies = batch.column("id").to_numpy(), batch.column("copies").to_numpy()
-            rows = np.frombuffer(b"".join(batch.column("row").to_pylist())).reshape(-1, centroids.shape[1])
-            close = np.clip(rows @ centroids.T, -1, 1)
+            close = np.clip(doubles(batch.column("row"), centroids.shape[1]) @ centroids.T, -1, 1)
             home = close.argmax(1)
-            own = (mix(ids.view(np.uint64)) % blocks[home].astype(np.uint64)).astype(np.int64)
-            for cell in range(len(centroids)):
-                side = close[np.arange(len(rows)), home] - close[:, cell] <= 2 * np.sin(apart / 2) * between[home, cell] + 1e-9
-                visits = (home <= cell) & side & (np.arccos(close[:, cell]) <= reach[cell] + apart + 1e-9)
-                for block in range(blocks[cell]):
-                    here = (home == cell) & (own == block)
-                    for kind, part in (((True, True), here), ((False, True), here), ((False, False), visits & ((home < cell) | (own < block)))):
-                        if part.any():
-                            blobs = [pa.array([x[part].tobytes()]) for x in (ids, copies, rows)]
-                            head = [pa.array([cell], pa.int32()), pa.array([block], pa.int32()), pa.array([kind[0]]), pa.array([kind[1]])]
-                            yield pa.RecordBatch.from_arrays([*head, *blobs], ["cell", "block", "home", "own", "ids", "copies", "rows"])
+            own = mix(batch.column("id").to_numpy().view(np.uint64)) % blocks[home].astype(np.uint64)
+            places = first[home] + own.astype(np.int64)
 
-    return run
+            def sent(part: pa.RecordBatch, to: np.ndarray, visits: bool) -> pa.RecordBatch:
+                head = [pa.array(to.astype(np.int32)), pa.array(np.full(len(to), visits))]
+                return pa.RecordBatch.from_arrays([*head, *part.columns], ["place", "visits", "id", "copies", "row"])
 
+            yield sent(batch, places, False)
+            for cell in range(len(centroids)):
+                side = close[np.arange(len(home)), home] - close[:, cell] <= 2 * np.sin(apart / 2) * between[home, cell] + 1e-9
+                near = side & (np.arccos(close[:, cell]) <= reach[cell] + apart + 1e-9)
+                for there in range(first[cell], first[cell] + blocks[cell]):
+                    turn = (places < there) == ((places + there) % 2 == 0)
+                    at = np.flatnonzero(near & turn & (places != there))
+                    if len(at):
+                        yield sent(batch.take(pa.array(at)), np.full(len(at), there), True)
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All vectors at home in one block as one row."""
-    parts = [row for batch in batches for row in batch.to_pylist()]
-    blobs = [pa.array([b"".join(p[c] for p in parts)]) for c in ("ids", "copies", "rows")]
-    head = [pa.array([parts[0][c]], pa.int32()) for c in ("cell", "block")]
-    yield pa.RecordBatch.from_arrays([*head, *blobs], ["cell", "block", "home_ids", "home_copies", "home_rows"])
+    return run
 
 
 def _labels(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,29 +95,35 @@ def _labels(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np
 
 
 def _compared(size: int, least: float):
+    def arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return table["id"].to_numpy(), table["copies"].to_numpy(), doubles(table["row"], size)
+
+    def hold(table: pa.Table) -> tuple[np.ndarray, ...]:
+        ids, copies, rows = arrays(table)
+        return ids, copies, rows, rows.astype(np.float32).T
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at_row in range(batch.num_rows):  # one at a time: a row holds whole blocks
-                row = batch.slice(at_row, 1).to_pylist()[0]
-                ids, copies = (np.frombuffer(row[c], np.int64) for c in ("ids", "copies"))
-                home_ids, home_copies = (np.frombuffer(row[c], np.int64) for c in ("home_ids", "home_copies"))
-                rows, home = (np.frombuffer(row[c]).reshape(-1, size) for c in ("rows", "home_rows"))
-                short = home.astype(np.float32).T
-                for at in range(0, len(rows), 1024):
-                    part = slice(at, at + 1024)
-                    close = rows[part].astype(np.float32) @ short
-                    linked = close >= least
-                    a, b = np.nonzero(np.abs(close - least) < 1e-5)  # too near to tell in single precision
-                    linked[a, b] = (rows[part][a] * home[b]).sum(1) >= least
-                    if row["own"]:
-                        linked &= ids[part, None] < home_ids
-                    a, b = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
-                    if len(a):
-                        linked = linked[np.ix_(a, b)]
-                        left, right = _labels(linked, ids[part][a], home_ids[b])
-                        counts = linked @ home_copies[b], copies[part][a] @ linked
-                        out = zip((ids[part][a], *counts[:1], left), (home_ids[b], *counts[1:], right))
-                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], ["id", "links", "label"])
+        for (home_ids, home_copies, home, short), table, own in meetings(batches, hold):
+            all_ids, all_copies, all_rows = arrays(table)
+            step = max(1, COMPARED // len(home))
+            for at in range(0, len(all_ids), step):
+                ids, copies, rows = (x[at : at + step] for x in (all_ids, all_copies, all_rows))
+                close = rows.astype(np.float32) @ short
+                linked = close >= least - 1e-5
+                if own:
+                    linked &= ids[:, None] < home_ids
+                a, b = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+                if not len(a):
+                    continue
+                linked, close = linked[np.ix_(a, b)], close[np.ix_(a, b)]
+                i, j = np.nonzero(linked & (close < least + 1e-5))  # too near to tell in single precision
+                for k in range(0, len(i), 1 << 14):
+                    x, y = i[k : k + (1 << 14)], j[k : k + (1 << 14)]
+                    linked[x, y] = (rows[a[x]] * home[b[y]]).sum(1) >= least
+                left, right = _labels(linked, ids[a], home_ids[b])
+                counts = linked @ home_copies[b], copies[a] @ linked
+                out = zip((ids[a], counts[0], left), (home_ids[b], counts[1], right))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], ["id", "links", "label"])
 
     return run
 
@@ -153,15 +159,14 @@ def linked_embeddings(vectors: DataFrame, id_column: str = "vec_id", vector_colu
     n = distinct.count()
     found = None
     if n and len(learned):
-        centroids = spherical_kmeans(learned, min(MOST_CELLS, -(-n // BLOCK_ROWS)))
+        held_rows = block_rows(n, learned.shape[1])
+        centroids = spherical_kmeans(learned, min(MOST_CELLS, -(-n // held_rows)))
         cells = distinct.mapInArrow(_assigned(centroids), "cell int, close double").groupBy("cell").agg(F.count("*"), F.min("close"))
         blocks, reach = np.ones(len(centroids), np.int64), np.full(len(centroids), -1.0)
         for cell, size, close in cells.collect():
-            blocks[cell], reach[cell] = -(-size // BLOCK_ROWS), np.arccos(np.clip(close, -1, 1))
-        fragments = written(distinct.mapInArrow(_fragments(centroids, blocks, reach, least), _FRAGMENTS), "fragments")
-        homes = fragments.where("home").groupBy("cell", "block").applyInArrow(_joined, "cell int, block int, home_ids binary, home_copies binary, home_rows binary")
-        pairs = fragments.where("not home").join(homes, ["cell", "block"])
-        found = written(pairs.mapInArrow(_compared(centroids.shape[1], least), "id long, links long, label long"), "vector-links")
+            blocks[cell], reach[cell] = -(-size // held_rows), np.arccos(np.clip(close, -1, 1))
+        visits = together(distinct.mapInArrow(_visits(centroids, blocks, reach, least), _VISITS), int(blocks.sum()))
+        found = written(visits.mapInArrow(_compared(centroids.shape[1], least), "id long, links long, label long"), "vector-links")
     else:
         found = single.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("label")).limit(0)
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -6,9 +6,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabforge.llm import embeddings, neighbours, packing, warc
+from tabforge.llm import vectors as vector_blocks
 from tabforge.llm.graph import connected_components
 from tabforge.llm.store import shared_folder
 
@@ -31,7 +33,9 @@ def cosines(listed):
     return close
 
 
-def test_links_are_complete(vectors):
+@pytest.mark.parametrize("held", [vector_blocks.LEAST_ROWS, 20])
+def test_links_are_complete(vectors, held, monkeypatch):
+    monkeypatch.setattr(vector_blocks, "LEAST_ROWS", held)
     listed, table = vectors
     linked = cosines(listed) >= 0.9
     component = np.arange(len(listed))
@@ -54,6 +58,20 @@ def test_neighbours_are_mostly_the_true_ones(vectors):
     assert np.mean([len({*true[q]} & {*found[q]}) / 5 for q in found]) >= 0.9
 
 
+def test_visitors_are_read_as_they_come():
+    taken = []
+
+    def batches():
+        for place, visits, ids in [(0, False, [1, 2]), (0, False, [3]), (0, True, [4]), (0, True, [5]), (1, True, [6]), (2, False, [7])]:
+            taken.append(ids)
+            yield pa.RecordBatch.from_pydict({"place": [place] * len(ids), "visits": [visits] * len(ids), "id": ids})
+
+    met = []
+    for home, rows, own in vector_blocks.meetings(batches(), lambda table: table["id"].to_pylist()):
+        met.append((home, rows["id"].to_pylist(), own, len(taken)))
+    assert met == [([1, 2, 3], [1, 2, 3], True, 3), ([1, 2, 3], [4], False, 3), ([1, 2, 3], [5], False, 4), ([7], [7], True, 6)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id as a", "id + 1 as b").union(spark.range(100, 101).selectExpr("id as a", "id as b"))
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(61)}
