@@ -4,7 +4,8 @@ A rotation learned from a sample (iterative quantisation, Gong and Lazebnik,
 2011) turns vectors into 64-bit codes.  Codes are indexed by each of their
 16-bit parts.  If two codes differ in at most r bits, one part differs in at
 most r / 4, so looking into the buckets that near for every part retrieves all
-codes within r.  Those are ranked by the cosine of the original vectors.
+codes within r.  Those are ranked by the cosine of the original vectors.  A
+task indexes one block of the vectors and reads the queries as they come.
 """
 
 from __future__ import annotations
@@ -18,10 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforge.llm.store import written
-from tabforge.llm.vectors import matrix, sample, unit
+from tabforge.llm.vectors import block_rows, doubles, matrix, meetings, sample, together, unit
 
-#: Index rows and queries that one search holds.
-INDEX_ROWS, QUERY_ROWS = 8192, 512
 PARTS = 4
 #: Share of the sample's true neighbours that the search radius takes in.
 COVERED = 0.98
@@ -90,29 +89,31 @@ class PartIndex:
 
 
 def _search(size: int, coder: Coder, nearest: int):
+    def hold(table: pa.Table) -> tuple[np.ndarray, np.ndarray, PartIndex]:
+        rows = doubles(table["row"], size)
+        return table["id"].to_numpy(), rows, PartIndex(coder.codes(rows))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at_row in range(batch.num_rows):  # one at a time: a row holds whole blocks
-                row = batch.slice(at_row, 1).to_pylist()[0]
-                ids, queries = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                rows, asked = (np.frombuffer(row[c]).reshape(-1, size) for c in ("rows", "query_rows"))
-                index, out = PartIndex(coder.codes(rows)), []
-                for query, vector, code in zip(queries, asked, coder.codes(asked)):
-                    radius, at = coder.radius, np.zeros(0, np.int64)
-                    while len(at) < min(nearest, len(ids) - 1) and radius <= PARTS * 16 + 3:
-                        at = index.within(code, radius)
-                        at = at[ids[at] != query]
-                        radius += PARTS
-                    if not len(at):
-                        continue
-                    close = rows[at] @ vector
-                    if len(at) > nearest:  # keep ties, whose products may differ in their last bit
-                        at = at[close >= np.partition(close, -nearest)[-nearest] - 1e-12]
-                    close = (rows[at] * vector).sum(1)
-                    best = np.lexsort((ids[at], -close))[:nearest]
-                    out.append((np.full(len(best), query), ids[at][best], close[best]))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "id", "score"])
+        for (ids, rows, index), table, own in meetings(batches, hold):
+            if own:
+                continue
+            asked, out = doubles(table["row"], size), []
+            for query, vector, code in zip(table["id"].to_numpy(), asked, coder.codes(asked)):
+                radius, at = coder.radius, np.zeros(0, np.int64)
+                while len(at) < min(nearest, len(ids) - 1) and radius <= PARTS * 16 + 3:
+                    at = index.within(code, radius)
+                    at = at[ids[at] != query]
+                    radius += PARTS
+                if not len(at):
+                    continue
+                close = rows[at] @ vector
+                if len(at) > nearest:  # keep ties, whose products may differ in their last bit
+                    at = at[close >= np.partition(close, -nearest)[-nearest] - 1e-12]
+                close = (rows[at] * vector).sum(1)
+                best = np.lexsort((ids[at], -close))[:nearest]
+                out.append((np.full(len(best), query), ids[at][best], close[best]))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "id", "score"])
 
     return run
 
@@ -123,12 +124,6 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(at)), pa.array([r.tobytes() for r in unit(rows)], pa.binary())], ["id", "row"])
 
 
-def _block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = pa.Table.from_batches(batches)
-    ids = parts["id"].to_numpy().tobytes()
-    yield pa.RecordBatch.from_arrays([parts["block"].combine_chunks()[:1], pa.array([ids]), pa.array([b"".join(parts["row"].to_pylist())])], ["block", "ids", "rows"])
-
-
 def nearest_neighbours(
     vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", every: int = 50, nearest: int = 5
 ) -> DataFrame:
@@ -146,14 +141,12 @@ def nearest_neighbours(
     size = learned.shape[1]
     coder = fit_coder(learned, nearest) if len(learned) > 1 else Coder(np.zeros(size), np.eye(size)[:, : PARTS * 16], PARTS * 16)
     n = rows.count()
-    asked = rows.where(F.col("id") % every == 0)
-    blocks, groups = -(-max(n, 1) // INDEX_ROWS), -(-max(asked.count(), 1) // QUERY_ROWS)
-    kind = "block int, ids binary, rows binary"
-    place = F.xxhash64("id")
-    index = rows.withColumn("block", F.pmod(place, F.lit(blocks)).cast("int")).groupBy("block").applyInArrow(_block, kind)
-    queries = asked.withColumn("block", F.pmod(place, F.lit(groups)).cast("int")).groupBy("block").applyInArrow(_block, kind)
-    queries = queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.col("ids").alias("query_ids"), F.col("rows").alias("query_rows"))
-    found = index.join(queries, "block").mapInArrow(_search(size, coder, nearest), "query_id long, id long, score double")
+    blocks = -(-max(n, 1) // block_rows(n, size))
+    own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    index = rows.select(own.alias("place"), F.lit(False).alias("visits"), "id", "row")
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    queries = rows.where(F.col("id") % every == 0).select(everywhere.alias("place"), F.lit(True).alias("visits"), "id", "row")
+    found = together(index.union(queries), blocks).mapInArrow(_search(size, coder, nearest), "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest)
     return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score")

@@ -47,7 +47,9 @@ def test_links_are_complete(vectors, held, monkeypatch):
     assert {r.vec_id: tuple(r)[1:] for r in embeddings.linked_embeddings(table).collect()} == expected
 
 
-def test_neighbours_are_mostly_the_true_ones(vectors):
+@pytest.mark.parametrize("held", [vector_blocks.LEAST_ROWS, 20])
+def test_neighbours_are_mostly_the_true_ones(vectors, held, monkeypatch):
+    monkeypatch.setattr(vector_blocks, "LEAST_ROWS", held)
     listed, table = vectors
     close, found = np.round(cosines(listed), 12), defaultdict(list)
     for r in neighbours.nearest_neighbours(table, every=10).orderBy("query_id", "rank").collect():
@@ -72,6 +74,12 @@ def test_visitors_are_read_as_they_come():
     assert met == [([1, 2, 3], [1, 2, 3], True, 3), ([1, 2, 3], [4], False, 3), ([1, 2, 3], [5], False, 4), ([7], [7], True, 6)]
 
 
+def test_queries_are_not_collected_for_a_broadcast(vectors):
+    found = neighbours.nearest_neighbours(vectors[1], every=10)
+    assert found.count()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id as a", "id + 1 as b").union(spark.range(100, 101).selectExpr("id as a", "id as b"))
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(61)}
