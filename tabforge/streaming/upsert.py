@@ -4,7 +4,7 @@ Each micro-batch writes its changed rows to ``<path>/batch=<id>/attempt=<random>
 A batch that already has a committed attempt (a ``_SUCCESS`` marker) is
 skipped, so a batch replayed after a failure is neither lost nor counted
 twice, and nothing is ever overwritten or deleted.  Readers take, per key, the
-row of the highest committed batch.
+row of the highest committed batch, or what a ``merge`` of all rows makes of them.
 
 ``snapshot`` writes the whole current table as ``<path>/snapshot=<id>/...``;
 readers then start from the newest committed snapshot and only add the batches
@@ -14,12 +14,13 @@ after it, so the cost of a read stays bounded however long the stream runs.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "_batch"
+Merge = Callable[[DataFrame], DataFrame]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -78,17 +79,20 @@ def read_all(spark: SparkSession, path: str, schema) -> DataFrame:
     return out
 
 
-def read_latest(spark: SparkSession, path: str, schema, keys: Sequence[str]) -> DataFrame:
-    """The current table: per key, the row written by the highest batch."""
+def read_latest(spark: SparkSession, path: str, schema, keys: Sequence[str], merge: Merge | None = None) -> DataFrame:
+    """The current table: per key, the row written by the highest batch, or ``merge`` of all rows."""
     rows = read_all(spark, path, schema)
+    if merge:
+        return merge(rows.drop(BATCH_COLUMN))
     w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
     return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", BATCH_COLUMN)
 
 
-def snapshot(spark: SparkSession, path: str, schema, keys: Sequence[str], batch_id: int) -> bool:
+def snapshot(spark: SparkSession, path: str, schema, keys: Sequence[str], batch_id: int,
+             merge: Merge | None = None) -> bool:
     """Write the current table as of ``batch_id`` as a snapshot (once per id); True when written."""
     if batch_id in _committed(spark, path, "snapshot"):
         return False
-    current = read_latest(spark, path, schema, keys)
+    current = read_latest(spark, path, schema, keys, merge)
     current.write.parquet(f"{path}/snapshot={batch_id:012d}/attempt={uuid.uuid4().hex}")
     return True

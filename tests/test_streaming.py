@@ -1,13 +1,17 @@
 """Streams end in the same state as the batch jobs and resume without double counting."""
 
 import os
+import tempfile
+
+import pytest
 
 from tabforge.functions.columns import long_format
 from tabforge.plans import histories
 from tabforge.plans.rollups import bureau_rollup
 from tabforge.runtime import new_run_dir
 from tabforge.streaming.jobs import stream_validate_history
-from tabforge.streaming.latest import run_latest_stream
+from tabforge.streaming import upsert
+from tabforge.streaming.latest import LOAN_KEY, run_latest_stream
 from tabforge.streaming.rollup import current_rollup, run_bureau_rollup_stream
 from tabforge.sources.tables import read_table
 
@@ -47,8 +51,6 @@ def test_streamed_rollup_equals_batch_rollup(spark, sf0001):
 
 
 def test_snapshot_then_later_batches_read_as_latest(spark):
-    from tabforge.streaming import upsert
-
     path = new_run_dir(spark, "test_upsert")
     schema = "k bigint, v string"
     upsert.write_batch(spark.createDataFrame([(1, "a"), (2, "b")], schema), path, 0)
@@ -62,8 +64,6 @@ def test_snapshot_then_later_batches_read_as_latest(spark):
 
 
 def test_stream_over_several_files_resumes_and_equals_batch(spark, sf001):
-    import tempfile
-
     import pyarrow.parquet as pq
 
     # The stored history cut into three files, delivered two now and one later.
@@ -80,3 +80,22 @@ def test_stream_over_several_files_resumes_and_equals_batch(spark, sf001):
     pq.write_table(parts[2], os.path.join(folder, "part-2.parquet"))
     stream = run_latest_stream(spark, root, "bureau_balance", f"{run}/t", f"{run}/c")
     assert _rows(stream.current(spark)) == _rows(histories.latest_bureau_balance(spark, root))
+
+
+@pytest.fixture(scope="module")
+def in_many_files(spark, data_root):
+    """The history tables, each cut into 12 files."""
+    source, root = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="tabforge-stream-")
+    for name in (*LOAN_KEY, "bureau"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(12).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("table, batch_job", [("bureau_balance", histories.latest_bureau_balance)])
+def test_small_files_share_a_micro_batch(spark, in_many_files, table, batch_job):
+    run = new_run_dir(spark, "test_stream_files")
+    stream = run_latest_stream(spark, in_many_files, table, f"{run}/t", f"{run}/c")
+    assert len(upsert.committed_attempts(spark, f"{run}/t")) == 1
+    by_file = run_latest_stream(spark, in_many_files, table, f"{run}/t2", f"{run}/c2", bytes_per_trigger=1, snapshot_every=5)
+    assert len(upsert.committed_attempts(spark, f"{run}/t2")) == 12
+    assert _rows(stream.current(spark)) == _rows(by_file.current(spark)) == _rows(batch_job(spark, in_many_files))
