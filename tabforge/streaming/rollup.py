@@ -1,11 +1,10 @@
 """A per-applicant bureau rollup kept current while monthly balance rows stream in.
 
 The cleaning fits and zero-fill decisions are fixed up front (from the whole
-tables, as the batch rollup does).  The stream keeps the latest balance row per
-loan in Spark's state store (see ``latest``).  Each micro-batch:
+tables, as the batch rollup does).  Each micro-batch:
 
-1. upserts the loans whose latest row changed into the ``latest`` table;
-2. finds their owners in the loan table;
+1. upserts the latest balance row per loan into the ``latest`` table (see ``latest``);
+2. finds the owners of the loans it holds in the loan table;
 3. recomputes those applicants' rollup rows from all their loans and the
    current latest rows, with the fixed fits;
 4. upserts the new rollup rows.
@@ -18,16 +17,14 @@ equals the batch rollup of the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tabforge.functions.columns import qcol
 from tabforge.operators.clean import apply_cleaner
 from tabforge.plans.common import Rollup, mean_rollup
 from tabforge.plans.rollups import DENSE_BELOW, attach, bureau_rollup_frames
 from tabforge.runtime import new_run_dir
-from tabforge.sources.tables import ORDER_COLUMN, SCHEMAS, read_table
+from tabforge.sources.tables import SCHEMAS, read_table
 from tabforge.streaming import upsert
-from tabforge.streaming.latest import stream_source
+from tabforge.streaming.latest import latest_rows, position_schema, read_latest_rows, snapshot_latest_rows, stream_source
 
 
 def _rollup_rows(spark: SparkSession, loans: DataFrame, latest: DataFrame, fitted: Rollup, run: str) -> DataFrame:
@@ -47,31 +44,25 @@ def run_bureau_rollup_stream(spark: SparkSession, root: str, fitted: Rollup, run
     Both upsert tables are folded into snapshots every ``snapshot_every`` batches.
     """
     table = "bureau_balance"
-    schema = SCHEMAS[table]
     loans = read_table(spark, root, "bureau")
     latest_path, rollup_path = f"{run}/latest", f"{run}/rollup"
-    empty = spark.createDataFrame([], schema)
+    empty = spark.createDataFrame([], SCHEMAS[table])
     upsert.write_batch(_rollup_rows(spark, loans, empty, fitted, f"{run}/start"), rollup_path, 0)
 
-    others = [f.name for f in schema.fields if f.name != "sk_id_bureau"]
-    best = F.min(F.struct((-qcol(ORDER_COLUMN[table]).cast("long")).alias("_neg"), F.col("_src_file"),
-                          F.col("_src_row"), *[qcol(c) for c in others]))
-    state = stream_source(spark, root, table).groupBy("sk_id_bureau").agg(best.alias("b"))
-
     def update(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("sk_id_bureau", *[F.col("b").getField(c).alias(c) for c in others])
-        upsert.write_batch(changed, latest_path, batch_id)
+        upsert.write_batch(latest_rows(batch, table), latest_path, batch_id)
+        changed = spark.read.schema(position_schema(table)).parquet(upsert.committed_attempts(spark, latest_path)[batch_id])
         owners = loans.join(changed.select("sk_id_bureau"), "sk_id_bureau", "left_semi").select("sk_id_curr").distinct()
         their_loans = loans.join(owners, "sk_id_curr", "left_semi")
-        current = upsert.read_latest(spark, latest_path, schema, ["sk_id_bureau"]).join(
+        current = read_latest_rows(spark, latest_path, table).join(
             their_loans.select("sk_id_bureau"), "sk_id_bureau", "left_semi")
         rows = _rollup_rows(spark, their_loans, current, fitted, f"{run}/batch-{batch_id}")
         upsert.write_batch(rows, rollup_path, batch_id + 1)
         if batch_id and batch_id % snapshot_every == 0:
-            upsert.snapshot(spark, latest_path, schema, ["sk_id_bureau"], batch_id)
+            snapshot_latest_rows(spark, latest_path, table, batch_id)
             upsert.snapshot(spark, rollup_path, fitted.table.schema, [fitted.key], batch_id + 1)
 
-    query = (state.writeStream.outputMode("update").foreachBatch(update)
+    query = (stream_source(spark, root, table).writeStream.foreachBatch(update)
              .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
 

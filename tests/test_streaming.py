@@ -99,3 +99,10 @@ def test_small_files_share_a_micro_batch(spark, in_many_files, table, batch_job)
     by_file = run_latest_stream(spark, in_many_files, table, f"{run}/t2", f"{run}/c2", bytes_per_trigger=1, snapshot_every=5)
     assert len(upsert.committed_attempts(spark, f"{run}/t2")) == 12
     assert _rows(stream.current(spark)) == _rows(by_file.current(spark)) == _rows(batch_job(spark, in_many_files))
+
+
+def test_rollup_is_recomputed_once_for_many_small_files(spark, in_many_files):
+    fitted = bureau_rollup(spark, in_many_files)
+    run = new_run_dir(spark, "test_rollup_files")
+    run_bureau_rollup_stream(spark, in_many_files, fitted, run)
+    assert len(upsert.committed_attempts(spark, f"{run}/rollup")) == 2  # the loans without history, then all files
