@@ -46,6 +46,17 @@ def test_same_seed_same_network_that_survives_saving(spark, data):
     assert one == other and all(0 <= p <= 1 for p in one.values())
 
 
+def test_scoring_takes_few_rows_at_once(spark):
+    class Watched(Network):
+        def logits(self, x):
+            assert len(x) <= network.SCORED_ROWS
+            return super().logits(x)
+
+    model = Watched.fresh(np.array([[0.0] * 3, [1.0] * 3], np.float32), [3, 4, 2], 1)
+    rows = spark.range(2000).coalesce(1).select("id", F.array(*[F.rand(i) for i in range(3)]).alias("features"))
+    assert sorted(r.id for r in network.with_probabilities(rows, model, ["id"]).collect()) == list(range(2000))
+
+
 def test_folds_are_even_and_networks_never_see_their_own(spark, data):
     labelled = data.select(F.col("id").alias("sk_id_curr"), F.when(F.col("id") % 9 == 0, 1).otherwise(0).alias("target"), "features")
     dealt = crossvalidation.deal_folds(labelled, 7)
