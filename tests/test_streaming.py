@@ -86,12 +86,15 @@ def test_stream_over_several_files_resumes_and_equals_batch(spark, sf001):
 def in_many_files(spark, data_root):
     """The history tables, each cut into 12 files."""
     source, root = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="tabforge-stream-")
-    for name in (*LOAN_KEY, "bureau"):
+    for name in (*LOAN_KEY, "bureau", "application_test"):
         spark.read.parquet(f"{source}/{name}.parquet").repartition(12).write.parquet(f"{root}/{name}.parquet")
     return root
 
 
-@pytest.mark.parametrize("table, batch_job", [("bureau_balance", histories.latest_bureau_balance)])
+@pytest.mark.parametrize("table, batch_job", [
+    ("bureau_balance", histories.latest_bureau_balance),
+    ("credit_card_balance", histories.latest_credit_card),
+])
 def test_small_files_share_a_micro_batch(spark, in_many_files, table, batch_job):
     run = new_run_dir(spark, "test_stream_files")
     stream = run_latest_stream(spark, in_many_files, table, f"{run}/t", f"{run}/c")
