@@ -11,7 +11,7 @@ from tabforge.plans.rollups import bureau_rollup
 from tabforge.runtime import new_run_dir
 from tabforge.streaming.jobs import stream_validate_history
 from tabforge.streaming import upsert
-from tabforge.streaming.latest import LOAN_KEY, run_latest_stream
+from tabforge.streaming.latest import LOAN_KEY, run_latest_stream, stream_source
 from tabforge.streaming.rollup import current_rollup, run_bureau_rollup_stream
 from tabforge.sources.tables import read_table
 
@@ -109,3 +109,11 @@ def test_rollup_is_recomputed_once_for_many_small_files(spark, in_many_files):
     run = new_run_dir(spark, "test_rollup_files")
     run_bureau_rollup_stream(spark, in_many_files, fitted, run)
     assert len(upsert.committed_attempts(spark, f"{run}/rollup")) == 2  # the loans without history, then all files
+
+
+def test_applicants_in_many_small_files_arrive_together(spark, in_many_files):
+    arrived = []
+    stream = stream_source(spark, in_many_files, "application_test").writeStream.foreachBatch(lambda rows, _: arrived.append(rows.count()))
+    checkpoint = f"{new_run_dir(spark, 'test_arrivals')}/checkpoint"
+    stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    assert arrived == [read_table(spark, in_many_files, "application_test").count()]
