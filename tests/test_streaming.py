@@ -94,6 +94,7 @@ def in_many_files(spark, data_root):
 @pytest.mark.parametrize("table, batch_job", [
     ("bureau_balance", histories.latest_bureau_balance),
     ("credit_card_balance", histories.latest_credit_card),
+    ("installments_payments", histories.last_instalment),
 ])
 def test_small_files_share_a_micro_batch(spark, in_many_files, table, batch_job):
     run = new_run_dir(spark, "test_stream_files")
