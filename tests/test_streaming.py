@@ -9,7 +9,7 @@ from tabforge.functions.columns import long_format
 from tabforge.plans import histories
 from tabforge.plans.rollups import bureau_rollup
 from tabforge.runtime import new_run_dir
-from tabforge.streaming.jobs import stream_validate_history
+from tabforge.streaming.jobs import run_validation_stream, stream_validate_history
 from tabforge.streaming import upsert
 from tabforge.streaming.latest import LOAN_KEY, run_latest_stream, stream_source
 from tabforge.streaming.rollup import current_rollup, run_bureau_rollup_stream
@@ -112,6 +112,12 @@ def test_rollup_is_recomputed_once_for_many_small_files(spark, in_many_files):
     assert len(upsert.committed_attempts(spark, f"{run}/rollup")) == 2  # the loans without history, then all files
 
 
+def test_validation_takes_many_small_files_at_once(spark, in_many_files):
+    run = new_run_dir(spark, "test_validation_files")
+    run_validation_stream(spark, in_many_files, "pos_cash_balance", run)
+    assert len(upsert.committed_attempts(spark, f"{run}/accepted/pos_cash_balance")) == 1
+
+
 def test_applicants_in_many_small_files_arrive_together(spark, in_many_files):
     arrived = []
     stream = stream_source(spark, in_many_files, "application_test").writeStream.foreachBatch(lambda rows, _: arrived.append(rows.count()))
