@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,15 +47,16 @@ def test_same_seed_same_network_that_survives_saving(spark, data):
     assert one == other and all(0 <= p <= 1 for p in one.values())
 
 
-def test_scoring_takes_few_rows_at_once(spark):
-    class Watched(Network):
-        def logits(self, x):
-            assert len(x) <= network.SCORED_ROWS
-            return super().logits(x)
-
-    model = Watched.fresh(np.array([[0.0] * 3, [1.0] * 3], np.float32), [3, 4, 2], 1)
-    rows = spark.range(2000).coalesce(1).select("id", F.array(*[F.rand(i) for i in range(3)]).alias("features"))
-    assert sorted(r.id for r in network.with_probabilities(rows, model, ["id"]).collect()) == list(range(2000))
+def test_scoring_takes_few_rows_at_once(spark, monkeypatch):
+    taken, steps, logits = [], [], Network.logits
+    monkeypatch.setattr(Network, "logits", lambda self, x: taken.append(len(x)) or logits(self, x))
+    rows = spark.range(1).select("id", F.array(F.lit(0.5)).alias("features"))
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda self, step, schema: steps.append(step) or self)
+    network.with_logits(rows, {0: Network.fresh(np.array([[0], [1]], np.float32), [1, 4, 2], 1)}, ["id"])
+    batch = pa.RecordBatch.from_pydict({"id": range(2000), "network": pa.nulls(2000, pa.int32()), "_features": [[i / 2000] for i in range(2000)]})
+    scored = pa.Table.from_batches(steps[0](iter([batch])))
+    assert scored["id"].to_pylist() == list(range(2000))
+    assert max(taken) <= network.SCORED_ROWS
 
 
 def test_folds_are_even_and_networks_never_see_their_own(spark, data):
