@@ -113,3 +113,10 @@ def test_only_owners_of_delivered_rows_are_rescored(spark, sf0001, scorer):
     before = {r.sk_id_curr: r.p1 for r in scoring.score(scorer, applicants).collect()}
     assert found.sk_id_curr == loan.sk_id_curr and found.p1_before == pytest.approx(before[loan.sk_id_curr], abs=1e-9)
     assert found.p1_after == pytest.approx(found.p1_before, abs=1e-6)  # a row under another applicant changes nothing
+
+
+def test_every_part_trains_in_a_task_of_its_own(spark):
+    parts = {0: 5, 3: 7}
+    packed = spark.createDataFrame([(k, part) for k, n in parts.items() for part in range(n)], "network int, part int").repartition(12)
+    held = network.one_part_each(packed, parts).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert [r["count"] for r in held] == [1] * 12
