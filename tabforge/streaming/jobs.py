@@ -46,19 +46,18 @@ def run_validation_stream(spark: SparkSession, root: str, table: str, run: str)
     """
     schema = SCHEMAS[table]
     key, order = LOAN_KEY[table], ORDER_COLUMN[table]
-    reason = (F.when(qcol(key).isNull(), F.lit(f"null {key}"))
-              .when(qcol(order).isNull(), F.lit(f"null {order}")))
-    src = stream_source(spark, root, table).drop("_src_file", "_src_row").withColumn("_reason", reason)
+    broken = qcol(key).isNull() | qcol(order).isNull()
+    reason = F.when(qcol(key).isNull(), F.lit(f"null {key}")).otherwise(F.lit(f"null {order}"))
+    src = stream_source(spark, root, table).drop("_src_file", "_src_row")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        accepted = batch.where(F.col("_reason").isNull()).select(
+        # Two scans take less than keeping the batch: files without nulls in these columns are skipped by the second.
+        accepted = batch.where(~broken).select(
             *[(nan_to_null(qcol(f.name)) if isinstance(f.dataType, T.DoubleType) else qcol(f.name)).alias(f.name)
               for f in schema.fields])
-        rejected = batch.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+        rejected = batch.where(broken).withColumn("reason", reason)
         upsert.write_batch(accepted, f"{run}/accepted/{table}", batch_id)
         upsert.write_batch(rejected, f"{run}/quarantine/{table}", batch_id)
-        batch.unpersist()
 
     query = (src.writeStream.foreachBatch(route).option("checkpointLocation", f"{run}/checkpoint/{table}")
              .trigger(availableNow=True).start())

@@ -13,7 +13,7 @@ from tabforge.streaming.jobs import run_validation_stream, stream_validate_histo
 from tabforge.streaming import upsert
 from tabforge.streaming.latest import LOAN_KEY, run_latest_stream, stream_source
 from tabforge.streaming.rollup import current_rollup, run_bureau_rollup_stream
-from tabforge.sources.tables import read_table
+from tabforge.sources.tables import SCHEMAS, read_table
 
 
 def _rows(df):
@@ -124,3 +124,19 @@ def test_applicants_in_many_small_files_arrive_together(spark, in_many_files):
     checkpoint = f"{new_run_dir(spark, 'test_arrivals')}/checkpoint"
     stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
     assert arrived == [read_table(spark, in_many_files, "application_test").count()]
+
+
+def test_validation_tells_broken_rows_apart_without_keeping_the_batch(spark, monkeypatch):
+    # Loan months made up for the test.
+    rows = [(1, -1, "C"), (1, -1, "C"), (None, -2, "0"), (2, None, "1"), (None, None, None), (3, 0, None)]
+    root, run = tempfile.mkdtemp(prefix="tabforge-stream-"), new_run_dir(spark, "test_validation_rows")
+    held = spark.createDataFrame(rows, SCHEMAS["bureau_balance"])
+    held.write.parquet(f"{root}/bureau_balance.parquet")
+    kept = []
+    monkeypatch.setattr(type(held), "persist", lambda self, *_: kept.append(self) or self)
+    run_validation_stream(spark, root, "bureau_balance", run)
+    assert not kept
+    accepted = upsert.read_all(spark, f"{run}/accepted/bureau_balance", SCHEMAS["bureau_balance"]).drop("_batch")
+    assert sorted(map(str, accepted.collect())) == sorted(map(str, held.where("sk_id_bureau > 0 and months_balance <= 0").collect()))
+    reasons = spark.read.parquet(*upsert.committed_attempts(spark, f"{run}/quarantine/bureau_balance").values()).select("reason")
+    assert _rows(reasons) == [("null months_balance",), ("null sk_id_bureau",), ("null sk_id_bureau",)]
