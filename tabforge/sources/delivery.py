@@ -51,15 +51,13 @@ def _headers(spark: SparkSession, path: str, multi_line: bool) -> dict[tuple[str
     return found
 
 
-def _typed(value: Column, kind: T.DataType, missing: Column) -> tuple[Column, Column]:
-    """The value in its declared type, and whether it doesn't fit."""
-    if isinstance(kind, T.StringType):
-        return F.when(~missing, value), F.lit(False)
-    typed = F.when(~missing, value.try_cast(kind))
-    misfit = ~missing & typed.isNull()
+def _misfit(value: Column, typed: Column, kind: T.DataType) -> Column:
+    """Whether ``value``, which is text and null if missing, doesn't fit the type that ``typed`` has."""
+    wrong = value.isNotNull() & typed.isNull()
     if isinstance(kind, (T.DoubleType, T.FloatType)):
-        misfit |= ~missing & value.rlike("[dDfF]$")  # Java's number suffixes
-    return typed, misfit
+        may_be = F.substring(value, -1, 1).isin(*"dDfF\r\n")  # few values get as far as the pattern
+        wrong |= value.isNotNull() & may_be & value.rlike("[dDfF]$")  # Java's number suffixes
+    return wrong
 
 
 def load_table(spark: SparkSession, path: str, schema: T.StructType, target: str, multi_line: bool = True) -> list[str]:
@@ -67,7 +65,8 @@ def load_table(spark: SparkSession, path: str, schema: T.StructType, target: str
 
     A field is missing if it is empty or one of the usual tokens, quoted or not.
     Without ``multi_line`` fields can't hold line breaks, and Spark can split
-    large files.  Values are checked in the pass that stores them.
+    large files.  Values are checked in the pass that stores them; only if some
+    don't fit, a second one finds out where.
     """
     headers = _headers(spark, path, multi_line)
     if not headers:
@@ -82,18 +81,19 @@ def load_table(spark: SparkSession, path: str, schema: T.StructType, target: str
         text = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(header))])
         held = spark.read.csv(files, schema=text, mode="FAILFAST", **_options(multi_line))
         parts.append(held.select(*[F.col(f"_{header.index(f.name)}").alias(f"_{i}") for i, f in enumerate(schema.fields)]))
-    rows, misfits, values = reduce(DataFrame.union, parts), [], []
-    for i, f in enumerate(schema.fields):
-        value = F.col(f"_{i}")
-        typed, misfit = _typed(value, f.dataType, value.isNull() | value.isin(*NA_TOKENS))
-        values.append(typed.alias(f.name))
-        misfits += [F.count_if(misfit).alias(f"n{i}"), F.max(F.when(misfit, value)).alias(f"e{i}")]
+    fields = list(enumerate(schema.fields))
+    rows = reduce(DataFrame.union, parts).select(*[F.when(~F.col(f"_{i}").isin(*NA_TOKENS), F.col(f"_{i}")).alias(f"_{i}") for i, _ in fields])
+    numbers = [(i, f) for i, f in fields if not isinstance(f.dataType, T.StringType)]
+    rows = rows.select("*", *[F.col(f"_{i}").try_cast(f.dataType).alias(f"t{i}") for i, f in numbers])
+    misfits = {i: _misfit(F.col(f"_{i}"), F.col(f"t{i}"), f.dataType) for i, f in numbers}
     checked = Observation()
-    rows.observe(checked, *misfits).select(*values).write.parquet(target)
-    found = checked.get
-    wrong = [f"{f.name} ({f.dataType.simpleString()}): {found[f'n{i}']} values such as {found[f'e{i}']!r}" for i, f in enumerate(schema.fields) if found[f"n{i}"]]
-    if wrong:
-        raise DeliveryError(f"{path} has values that don't fit their columns: " + "; ".join(wrong))
+    held = rows.observe(checked, F.count_if(reduce(Column.__or__, misfits.values(), F.lit(False))).alias("misfits"))
+    held.select(*[F.col(f"t{i}" if i in misfits else f"_{i}").alias(f.name) for i, f in fields]).write.parquet(target)
+    if checked.get["misfits"]:
+        told = [x for i, wrong in misfits.items() for x in (F.count_if(wrong).alias(f"n{i}"), F.max(F.when(wrong, F.col(f"_{i}"))).alias(f"e{i}"))]
+        found = rows.agg(*told).first()
+        where = [f"{f.name} ({f.dataType.simpleString()}): {found[f'n{i}']} values such as {found[f'e{i}']!r}" for i, f in numbers if found[f"n{i}"]]
+        raise DeliveryError(f"{path} has values that don't fit their columns: " + "; ".join(where))
     return sorted(undeclared)
 
 
@@ -101,7 +101,8 @@ def control_totals(table: DataFrame, name: str) -> DataFrame:
     """One row per column: values present and missing, distinct values, characters of strings, sum of numbers.
 
     All but the distinct values come from one aggregate.  Those are counted over
-    ``(column, value)`` pairs that are combined before the shuffle.
+    ``(column, value)`` pairs that are combined before the shuffle, numbers as
+    numbers: writing each one as text would take longer than all the rest.
     """
     fields = table.schema.fields
     cells, aggregates, values = [], [F.count(F.lit(1)).alias("_rows")], []
@@ -114,9 +115,11 @@ def control_totals(table: DataFrame, name: str) -> DataFrame:
         number = F.lit(i).alias("number")
         cells.append(F.struct(number, F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("values_present"), (F.col("_rows") - F.col(f"n{i}")).alias("values_missing"),
                               F.col(f"l{i}").alias("text_length"), F.col(f"s{i}").alias("value_sum")))
-        one_zero = value + F.lit(0.0) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else value  # 0 and -0 are one
-        values.append(F.struct(number, one_zero.cast("string").alias("value")))
-    distinct = table.select(F.inline(F.array(*values))).where(F.col("value").isNotNull()).distinct()
+        kind = "string" if is_text else "double" if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else "long"
+        if kind == "double":
+            value = value + F.lit(0.0)  # 0 and -0 are one
+        values.append(F.struct(number, *[(value if k == kind else F.lit(None)).cast(k).alias(k) for k in ("long", "double", "string")]))
+    distinct = table.select(F.inline(F.array(*values))).where("long is not null or double is not null or string is not null").distinct()
     distinct = distinct.groupBy("number").agg(F.count(F.lit(1)).alias("distinct_values"))
     totals = table.agg(*aggregates).select(F.inline(F.array(*cells))).join(distinct, "number", "left")
     return totals.select(F.lit(name).alias("table_name"), "column_name", "values_present", "values_missing",

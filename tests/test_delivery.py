@@ -58,3 +58,11 @@ def test_announced_totals_must_match(load):
     delivery.reconcile(totals, totals)
     with pytest.raises(delivery.DeliveryError, match=r"differ for t\.amount, t\.id"):
         delivery.reconcile(totals, delivery.control_totals(table.where("id <> 1"), "t"))
+
+
+def test_numbers_are_counted_without_writing_them_as_text(spark):
+    rows = spark.createDataFrame([(1, 0.0), (2, -0.0), (2, 1e-320), (None, float("nan"))], "n int, amount double")
+    totals = delivery.control_totals(rows, "t")
+    assert {r.column_name: r.distinct_values for r in totals.collect()} == {"n": 2, "amount": 2}
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert "as string" not in plan
