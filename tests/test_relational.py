@@ -79,3 +79,11 @@ def test_left_join_with_unique_left_equals_left_outer_join(spark):
     want = sorted(tuple(r) for r in left.join(right, "k", "left").collect())
     got = sorted(tuple(r) for r in left_join_unique_left(left, right, ["k"]).select("k", "x", "y").collect())
     assert got == want
+
+
+def test_features_missing_together_are_counted_once(spark):
+    joined = spark.createDataFrame([(1, 1, 2.0, 4.0), (1, None, None, None), (2, None, None, None)], "id int, found int, a double, b double")
+    run = new_run_dir(spark, "test-counts")
+    table = mean_rollup(spark, joined, "id", [("a", "a"), ("b", "b")], 0.5, run, present={"a": "found", "b": "found"}).table
+    assert sorted(map(tuple, table.collect())) == [(1, 2.0, 4.0), (2, None, None)]
+    assert [c for c in spark.read.parquet(f"{run}/partial").columns if c.startswith("c")] == ["c0"]
