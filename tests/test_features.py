@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabforge.operators.features import apply_minmax, fit_minmax, pca_project, union_by_name
 
@@ -32,3 +33,14 @@ def test_pca_matches_numpy_svd_up_to_sign(spark):
     for j in range(2):
         s = np.sign(got[:, j] @ want[:, j])
         assert np.allclose(s * got[:, j], want[:, j], atol=1e-8)
+
+
+def test_ranges_come_from_one_pass_with_few_aggregates(spark, monkeypatch):
+    columns = [f"c{i}" for i in range(40)]
+    rows = [(float(i), None, float("nan"), *[float(i * k) for k in range(37)]) for i in range(-3, 5)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)).repartition(3)
+    asked, largest = [], F.max
+    monkeypatch.setattr(F, "max", lambda c: asked.append(c) or largest(c))
+    ranges = fit_minmax(df, columns)
+    assert ranges["c0"] == (-3.0, 4.0) and ranges["c1"] == ranges["c2"] == (None, None) and ranges["c39"] == (-108.0, 144.0)
+    assert len(asked) == 1
