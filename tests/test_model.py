@@ -120,3 +120,14 @@ def test_every_part_trains_in_a_task_of_its_own(spark):
     packed = spark.createDataFrame([(k, part) for k, n in parts.items() for part in range(n)], "network int, part int").repartition(12)
     held = network.one_part_each(packed, parts).groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert [r["count"] for r in held] == [1] * 12
+
+
+def test_steps_are_the_same_however_the_weights_are_cut(monkeypatch):
+    rng = np.random.default_rng(4)
+    x, labels = rng.random((70, 6), np.float32), rng.integers(0, 2, 70).astype(np.int8)
+    start = Network.fresh(np.array([[0.5] * 6, [0.3] * 6], np.float32), [6, 5, 4, 2], 2)
+    before, found = start.to_bytes(), []
+    for stretch in (7, 1000):
+        monkeypatch.setattr(network, "STRETCH", stretch)
+        found.append(network.fit_part(start, x, labels, QUICK, [1]).to_bytes())
+    assert found[0] == found[1] != before == start.to_bytes()
