@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabforge.operators.features import apply_minmax, fit_minmax, pca_project, union_by_name
+from tabforge.operators.features import apply_minmax, assemble, fit_minmax, fit_vector_minmax, pca_project, scale_vectors, union_by_name
 
 
 def test_joint_scaling_and_split(spark):
@@ -44,3 +44,14 @@ def test_ranges_come_from_one_pass_with_few_aggregates(spark, monkeypatch):
     ranges = fit_minmax(df, columns)
     assert ranges["c0"] == (-3.0, 4.0) and ranges["c1"] == ranges["c2"] == (None, None) and ranges["c39"] == (-108.0, 144.0)
     assert len(asked) == 1
+
+
+def test_vectors_are_scaled_like_columns(spark):
+    columns = ["a", "b", "c"]
+    df = spark.createDataFrame([(1, 3.0, 7.0, -1.0), (2, 5.0, 7.0, 0.1), (3, 4.1, 7.0, 2.0)], "id long, a double, b double, c double")
+    ranges = fit_minmax(df, columns)
+    vectors = assemble(df, columns).select("id", "features")
+    assert fit_vector_minmax(vectors, "features", 3) == [ranges[c] for c in columns]
+    scaled = scale_vectors(vectors, "features", [2, 0, 1], [ranges[c] for c in ("c", "a", "b")])
+    want = {r.id: [r.c, r.a, r.b] for r in apply_minmax(df, ranges, keep=("id",)).collect()}
+    assert {r.id: r.features for r in scaled.collect()} == want

@@ -7,11 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tabforge.functions.columns import qcol
 from tabforge.operators import network
+from tabforge.operators.clean import apply_cleaner
 from tabforge.operators.metrics import metrics_by
 from tabforge.operators.network import Network, Training
 from tabforge.plans import crossvalidation, scoring
-from tabforge.plans.rollups import previous_histories
+from tabforge.plans.rollups import attach, previous_histories
 from tabforge.runtime import new_run_dir
 from tabforge.sources.tables import read_table
 
@@ -102,6 +104,22 @@ def test_saved_scorer_gives_the_same_scores(spark, sf0001, scorer):
     assert one == other and len(one) == applicants.count()
 
 
+def test_features_are_joined_as_one_array(spark, sf0001, scorer):
+    """Hundreds of columns would make the join several times as slow; the values are those of a join by columns."""
+    applicants = read_table(spark, sf0001, "application_test")
+    wide, pairs = apply_cleaner(applicants, scorer.spec, keep=("sk_id_curr",)), scorer.spec.feature_pairs
+    for rollup, suffix in scorer.rollups:
+        wide, pairs = attach(wide, pairs, rollup.table, rollup.features, "sk_id_curr", None, suffix)
+    joined = scoring._joined(applicants, scorer.spec, scorer.rollups)
+    assert joined.columns == ["sk_id_curr", "features"] and scoring._feature_pairs(scorer.spec, scorer.rollups) == pairs
+    want = {r[0]: [float(x or 0) for x in r[1:]] for r in wide.select("sk_id_curr", *[qcol(c) for _, c in pairs]).collect()}
+    assert {r.sk_id_curr: r.features for r in joined.collect()} == want
+
+
+def test_wide_steps_are_compiled_in_pieces(spark, scorer):
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_only_owners_of_delivered_rows_are_rescored(spark, sf0001, scorer):
     """Made-up deliveries: one new month for one loan of an unlabelled applicant, carrying somebody else's id."""
     applicants, loans = read_table(spark, sf0001, "application_test"), read_table(spark, sf0001, "previous_application")
