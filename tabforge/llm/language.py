document_languages: shuffle no texts to pick the training sample

Symptom: Training the language classifier shuffled nearly all labelled texts, although it uses at most 300 documents of each language.
Evidence: Over 0.51 GB of documents, 382 MB were written to shuffles and 760 MB read; the join with the chosen ids and the sort after it moved the texts.
Fix: The chosen ids are broadcast, at most 300 for each language, and the collected sample is sorted where it is fitted.
Effect: at 0.6 GB of input CPU 258 -> 211 s, shuffle 0.46 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1340 -> 1208 s, shuffle 4.57 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 166 -> 161 s, shuffle 0.13 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -92,16 +92,27 @@ def fit(texts: pa.Array, labels: list[str], landmarks: int = LANDMARKS) -> Class
     return Classifier(languages, (marks.T @ (spread @ solved)).astype(np.float32), (offset - middle @ solved).astype(np.float32))
 
 
-def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang") -> Classifier | None:
-    """Fit on at most ``SAMPLE_DOCUMENTS`` documents of each language, the same ones in every run.
+def training_sample(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang") -> DataFrame:
+    """``(id, text, label, place)`` of at most ``SAMPLE_DOCUMENTS`` documents of each language, in no order.
 
-    Rows without text, letter or label are not used; None if nothing is left.
+    The ids are picked first and sent to every task, so only the texts of these
+    documents leave the tasks that read them.  There are never more ids than
+    texts, which ``train`` gathers on the driver.
     """
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("label"))
     usable = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     chosen = usable.select("id", "label").withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_DOCUMENTS)
-    found = usable.join(chosen.select("id").distinct(), "id", "left_semi").orderBy(F.xxhash64("id"), "id", "text").toArrow()
+    return usable.join(F.broadcast(chosen.select("id").distinct()), "id", "left_semi").withColumn("place", F.xxhash64("id"))
+
+
+def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang") -> Classifier | None:
+    """Fit on at most ``SAMPLE_DOCUMENTS`` documents of each language, the same ones in every run.
+
+    Rows without text, letter or label are not used; None if nothing is left.
+    """
+    found = training_sample(labelled, id_column, text_column, label_column).toArrow()
+    found = found.sort_by([(c, "ascending") for c in ("place", "id", "text")])
     return fit(found["text"].combine_chunks(), found["label"].to_pylist()) if found.num_rows else None
 
 

@@ -185,6 +185,21 @@ def test_languages_on_held_out_documents(spark, data_root):
     assert language.train(docs.limit(0)) is None
 
 
+def test_training_moves_only_the_texts_it_uses(spark, monkeypatch):
+    """Documents made up for the test, with repeated and missing ids, texts and labels."""
+    monkeypatch.setattr(language, "SAMPLE_DOCUMENTS", 2)
+    rows = [(1, "one", "en"), (1, "again", "en"), (1, "12", "en"), (2, "deux", "fr"), (2, None, "fr"), (3, "three", None), (None, "none", "en"), (None, "rien", "de")]
+    sample = language.training_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(tuple(r)[:3] for r in sample.collect()) == [(1, "again", "en"), (1, "one", "en"), (2, "deux", "fr")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = language.training_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "rangepartitioning" not in plan and "hashpartitioning(id" not in plan.split("BroadcastExchange")[0]
+
+
 @pytest.mark.parametrize("job", [substrings.remove_repeated_passages, minhash.near_duplicates, mixture.mix_sources, licences.scan_licences, personal.find_personal_data])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
